@@ -103,21 +103,32 @@ def table_partitions(spark: SparkSession, table: str) -> list[str]:
     return [r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a registered landing table by name with the catalog's columns and types.
+def table_lines(spark: SparkSession, table: str) -> DataFrame:
+    """All data lines of a registered landing table's known partitions, malformed ones included.
 
-    Rows of parseable lines of objects in known partitions; fields bound by each object's header;
-    '' is NULL; bigint and double columns are converted by the crawler's patterns (no match is NULL).
+    Fields are bound by each object's own header to the table's columns and kept as text.
     """
     props = table_properties(spark, table)
     root, base = props["intake.root"], props["intake.prefix"]
-    cols = [(c.name, c.dataType) for c in spark.catalog.listColumns(table) if not c.isPartition]
+    cols = [c.name for c in spark.catalog.listColumns(table) if not c.isPartition]
     parts = table_partitions(spark, table)
     if not parts:
-        schema = ", ".join(f"`{n}` {t}" for n, t in cols) + f", `{PARTITION_COLUMN}` string"
+        schema = ", ".join(
+            ["path string", "intake_month string", "line_no int", "header string"]
+            + [f"`{n}` string" for n in cols] + ["raw_line string"]
+        )
         return spark.createDataFrame([], schema)
-    lines = read_landing_lines(spark, root, base, columns=[n for n, _ in cols], partitions=parts)
-    lines = lines.filter(F.col("raw_line").isNull())
+    return read_landing_lines(spark, root, base, columns=cols, partitions=parts)
+
+
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a registered landing table by name with the catalog's columns and types.
+
+    Rows of parseable lines of objects in known partitions; fields bound by each object's header;
+    '' is NULL; bigint and double columns are converted by the crawler's patterns (no match is NULL).
+    """
+    cols = [(c.name, c.dataType) for c in spark.catalog.listColumns(table) if not c.isPartition]
+    lines = table_lines(spark, table).filter(F.col("raw_line").isNull())
 
     def typed(name: str, typ: str):
         c = F.when(F.col(name) != "", F.col(name))

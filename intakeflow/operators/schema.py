@@ -78,5 +78,5 @@ def infer_types(rows: DataFrame, columns: list[str], bigint_within_64_bits: bool
         ).alias("s")
     )
     return stacked.select(
-        "s.column_name", rank_to_type(F.col("s.rank")).alias("data_type"), F.col("s.non_null").cast("bigint")
+        "s.column_name", rank_to_type(F.col("s.rank")).alias("data_type"), F.col("s.non_null").cast("bigint").alias("non_null")
     )

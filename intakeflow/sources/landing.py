@@ -74,23 +74,29 @@ def list_objects(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
 
 def read_numbered_lines(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
                         partitions: list[str] | None = None) -> DataFrame:
-    """Every line of every object with its 0-based index in the object and the object's header.
-
-    Index 0 is the header line.  The line index is computed per file split: rows of one split are
-    read in order by one task, so (row id - first row id of the split) plus the line count of the
-    object's earlier splits gives the index.  Only one small row per split is aggregated.
-    """
+    """Every line of every object with its 0-based index in the object and the object's header."""
     text = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", OBJECT_GLOB)
         .text(_folder_paths(root, prefix, partitions))
     )
-    seq = text.select(
+    located = text.select(
         "value",
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
     )
+    return number_lines(located, root)
+
+
+def number_lines(located: DataFrame, root: str) -> DataFrame:
+    """Number the lines of a text scan (value, _uri, _block) within their objects.
+
+    Index 0 is the header line.  Rows of one file split are read in order by one task, so
+    (row id - first row id of the split) plus the line count of the object's earlier splits gives
+    the index.  Only one small row per split is aggregated and joined back; no object is gathered
+    into one task.
+    """
+    seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
     splits = seq.groupBy("_uri", "_block").agg(
         F.min("_seq").alias("_first_seq"),
         F.count("*").alias("_n"),
@@ -146,3 +152,21 @@ def read_landing_lines(spark: SparkSession, root: str, prefix: str = LANDING_PRE
 def attach_file_ids(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Add the upload id of each line's object from the current-upload inventory (joined on path)."""
     return lines.join(current.select("path", "file_id"), "path", "left").select("file_id", *lines.columns)
+
+
+def read_objects(spark: SparkSession, root: str, paths: list[str],
+                 columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
+    """The data lines of exactly the named objects (paths relative to ``root``), without listing the folder."""
+    if not paths:
+        schema = ", ".join(
+            ["path string", "intake_month string", "line_no int", "header string"]
+            + [f"`{c}` string" for c in columns] + ["raw_line string"]
+        )
+        return spark.createDataFrame([], schema)
+    text = spark.read.text([f"{root.rstrip('/')}/{p}" for p in paths])
+    located = text.select(
+        "value",
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+    return parse_lines(number_lines(located, root), columns)
