@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.operators import graph, history, quality, reports
 from intakeflow.operators.mapping import apply_mapping, rules_from_table
-from intakeflow.sources.tables import read_table
+from intakeflow.plans.intake_sql import CLEAN_SELECT, RAW_COLUMNS_SQL, key_sql, raw_cte, strip_sql, tidy_sql
+from intakeflow.sources.tables import PATIENT_RAW_COLUMNS, read_table
 from intakeflow.sources.uploads import intake_tables, parseable, upload_inventory, upload_lines
 from intakeflow.functions.text import strip_non_ascii, trim_to_null
 
@@ -105,3 +106,128 @@ def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     rules = rules_from_table(read_table(spark, folder, "mapping_rules"))
     return quality.header_drift(read_table(spark, folder, "landing_files"), rules)
+
+
+# --- reference SQL (DuckDB) over the intake tables, one per job above ---------------------------
+
+_OTHER = ", ".join(c for c in PATIENT_RAW_COLUMNS if c != "id")
+
+STRIPPED_NAMES_SQL = " UNION ALL ".join(
+    f"SELECT file_id, line_no, '{c}' AS column_name, {c} AS value, {strip_sql(c)} AS stripped FROM patient_records"
+    for c in NAME_COLUMNS
+)
+
+TIDIED_SUFFIXES_SQL = f"SELECT file_id, line_no, suffix AS value, {tidy_sql('suffix')} AS tidied FROM patient_records"
+
+DUPLICATE_IDS_SQL = f"""WITH {raw_cte(trace=True)}
+SELECT {key_sql()} AS id, count(*) AS lines, count(DISTINCT ({_OTHER})) AS versions,
+       count(DISTINCT id) AS spellings, min(file_id) AS first_file_id, max(file_id) AS last_file_id
+FROM raw WHERE {key_sql()} IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2"""
+
+SHARED_SSNS_SQL = f"""WITH {raw_cte()}
+SELECT social_sec_num, count(DISTINCT {key_sql()}) AS patient_keys, count(*) AS lines,
+       min({key_sql()}) AS min_key, max({key_sql()}) AS max_key
+FROM raw WHERE social_sec_num IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT {key_sql()}) >= 2"""
+
+EXACT_DUPLICATES_SQL = f"""WITH {raw_cte()}
+SELECT {RAW_COLUMNS_SQL}, count(*) AS occurrences FROM raw GROUP BY ALL HAVING count(*) >= 2"""
+
+SUFFIX_CENSUS_SQL = f"""WITH {raw_cte()}
+SELECT {tidy_sql('suffix')} AS suffix, count(*) AS rows,
+       count(DISTINCT suffix) + max(CASE WHEN suffix IS NULL THEN 1 ELSE 0 END) AS raw_variants
+FROM raw GROUP BY 1"""
+
+ASCII_COLLISIONS_SQL = f"""WITH {raw_cte()},
+names AS (
+  SELECT DISTINCT 'first_name' AS column_name, first_name AS original FROM raw WHERE first_name IS NOT NULL
+  UNION
+  SELECT DISTINCT 'surname', surname FROM raw WHERE surname IS NOT NULL
+)
+SELECT column_name, {strip_sql('original')} AS stripped, count(*) AS variants, list_sort(list(original)) AS originals
+FROM names GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+PATIENTS_BY_STATE_SQL = f"""WITH {raw_cte()}
+SELECT state, count(*) AS rows, count(DISTINCT {key_sql()}) AS patient_keys, sum(healthcare_expenses) AS expenses
+FROM raw GROUP BY 1"""
+
+_STATUS = """CASE WHEN {c} IS NULL OR {c} = '' THEN 'missing'
+     WHEN NOT regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'unparseable'
+     WHEN abs(TRY_CAST(trim({c}, ' ') AS DOUBLE)) > {limit} THEN 'out_of_range' ELSE 'ok' END"""
+
+COORDINATE_ISSUES_SQL = f"""WITH {raw_cte()},
+s AS (SELECT file_id, line_no, {_STATUS.format(c='lat', limit=90)} AS lat_status,
+             {_STATUS.format(c='lon', limit=180)} AS lon_status FROM ok)
+SELECT * FROM s WHERE lat_status <> 'ok' OR lon_status <> 'ok'"""
+
+UPSERTED_PATIENTS_SQL = f"""WITH {raw_cte('all', trace=True)},
+keyed AS (SELECT {key_sql()} AS key, * FROM raw WHERE {key_sql()} IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY file_id DESC, line_no DESC) AS rn FROM keyed)
+SELECT key AS id, {_OTHER}, file_id, line_no FROM ranked WHERE rn = 1"""
+
+PATIENT_VERSIONS_SQL = f"""WITH {raw_cte('all', trace=True)},
+keyed AS (SELECT {key_sql()} AS key, * FROM raw WHERE {key_sql()} IS NOT NULL),
+marked AS (
+  SELECT *, (lag(({_OTHER})) OVER w IS NULL AND row_number() OVER w = 1)
+            OR ({_OTHER}) IS DISTINCT FROM lag(({_OTHER})) OVER w AS opens
+  FROM keyed WINDOW w AS (PARTITION BY key ORDER BY file_id, line_no)
+),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY file_id, line_no) AS version FROM marked WHERE opens
+)
+SELECT key AS id, CAST(version AS INTEGER) AS version, file_id AS from_file_id, line_no AS from_line_no,
+       lead(file_id) OVER v AS to_file_id, lead(line_no) OVER v AS to_line_no,
+       lead(file_id) OVER v IS NULL AS is_current, {_OTHER}
+FROM versions WINDOW v AS (PARTITION BY key ORDER BY version)"""
+
+REWRITTEN_PATHS_SQL = """SELECT path, count(*) AS uploads, min(file_id) AS first_file_id, max(file_id) AS last_file_id,
+       count(DISTINCT etag) AS distinct_etags
+FROM landing_files GROUP BY path HAVING count(*) >= 2"""
+
+LANDING_MANIFEST_SQL = """WITH counts AS (
+  SELECT file_id, count(*) AS lines, count(raw_line) AS malformed FROM patient_records GROUP BY file_id
+)
+SELECT f.file_id, f.path, NULLIF(regexp_extract(f.path, 'intake_month=([^/]+)/', 1), '') AS intake_month,
+       f.modified_at,
+       f.file_id = max(f.file_id) OVER (PARTITION BY f.path) AS is_current,
+       CAST(CASE WHEN f.header = '' THEN 0 ELSE len(string_split(f.header, ',')) END AS INTEGER) AS header_columns,
+       coalesce(c.lines, 0) AS lines, coalesce(c.malformed, 0) AS malformed
+FROM landing_files f LEFT JOIN counts c USING (file_id)"""
+
+HEADER_DRIFT_SQL = """WITH src AS (
+  SELECT list(source_column ORDER BY position) AS cols FROM (SELECT DISTINCT position, source_column
+  FROM mapping_rules WHERE mapping_name = 'patients_raw')
+),
+h AS (
+  SELECT f.file_id, f.path, f.header, src.cols,
+         CASE WHEN f.header = '' THEN []::VARCHAR[] ELSE string_split(f.header, ',') END AS names,
+         list_transform(src.cols, lambda x: lower(x)) AS lower_cols
+  FROM landing_files f, src
+),
+l AS (SELECT *, list_transform(names, lambda x: lower(x)) AS lower_names FROM h)
+SELECT file_id, path,
+       list_filter(cols, lambda s: NOT list_contains(lower_names, lower(s))) AS missing,
+       list_filter(lower_names, lambda n: NOT list_contains(lower_cols, n)) AS extra,
+       list_filter(lower_names, lambda n: list_contains(lower_cols, n))
+         <> list_filter(lower_cols, lambda s: list_contains(lower_names, s)) AS reordered,
+       len(list_filter(names, lambda n: NOT list_contains(cols, n) AND list_contains(lower_cols, lower(n)))) > 0 AS recased
+FROM l WHERE header <> array_to_string(cols, ',')"""
+
+# Reference SQL per job name.
+REFERENCE_SQL = {
+    "strip_non_ascii": STRIPPED_NAMES_SQL,
+    "trim_to_null": TIDIED_SUFFIXES_SQL,
+    "duplicate_id_report": DUPLICATE_IDS_SQL,
+    "shared_ssn_report": SHARED_SSNS_SQL,
+    "exact_duplicate_rows": EXACT_DUPLICATES_SQL,
+    "suffix_census": SUFFIX_CENSUS_SQL,
+    "ascii_collision_report": ASCII_COLLISIONS_SQL,
+    "patients_by_state": PATIENTS_BY_STATE_SQL,
+    "coordinate_validation": COORDINATE_ISSUES_SQL,
+    "patient_upsert": UPSERTED_PATIENTS_SQL,
+    "patient_history": PATIENT_VERSIONS_SQL,
+    "rewritten_file_report": REWRITTEN_PATHS_SQL,
+    "landing_manifest": LANDING_MANIFEST_SQL,
+    "header_drift_report": HEADER_DRIFT_SQL,
+}
