@@ -43,13 +43,19 @@ lines AS (
 ok AS (SELECT * FROM lines WHERE raw_line IS NULL)"""
 
 
-def raw_cte(which: str = "current", name: str = "raw", trace: bool = False) -> str:
-    """``<name>``: the converted rows of the chosen uploads (with file_id, line_no when traced)."""
+def raw_cte(which: str = "current", name: str = "raw", trace: bool = False, extra: tuple[str, ...] = (),
+            source: str = "ok", with_uploads: bool = True) -> str:
+    """``<name>``: the converted rows of the chosen uploads.
+
+    ``trace`` puts file_id and line_no first; ``extra`` appends select expressions after the raw
+    columns; ``source`` names the CTE of parseable lines to convert.
+    """
     lead = "file_id, line_no,\n  " if trace else ""
-    return f"""{uploads_cte(which)},
-{name} AS (
-  SELECT {lead}{RAW_SELECT}
-  FROM ok
+    tail = "".join(f",\n  {e}" for e in extra)
+    head = f"{uploads_cte(which)},\n" if with_uploads else ""
+    return f"""{head}{name} AS (
+  SELECT {lead}{RAW_SELECT}{tail}
+  FROM {source}
 )"""
 
 
