@@ -28,6 +28,13 @@ def is_well_formed(line: Column | str) -> Column:
     return as_column(line).rlike(WELL_FORMED_PATTERN)
 
 
+def unquote(token: Column) -> Column:
+    """Undo CSV quoting of one field: strip the outer quotes and make doubled quotes single."""
+    return F.when(
+        token.startswith('"'), F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(token)
+
+
 def split_fields(line: Column | str) -> Column:
     """The fields of a well-formed line, quotes undone and doubled quotes made single."""
     tokens = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(TOKEN_PATTERN), 1)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeflow.functions.csvline import field_by_name, header_names, is_well_formed, split_fields
+from intakeflow.functions.csvline import TOKEN_PATTERN, header_names, unquote
 from intakeflow.sources.tables import LANDING_PREFIX, PATIENT_LANDING_COLUMNS
 from intakeflow.sources.uploads import intake_month
 
@@ -73,7 +73,8 @@ def list_objects(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
 
 
 def read_numbered_lines(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
-                        partitions: list[str] | None = None) -> DataFrame:
+                        partitions: list[str] | None = None,
+                        columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
     """Every line of every object with its 0-based index in the object and the object's header."""
     text = (
         spark.read.option("recursiveFileLookup", "true")
@@ -85,18 +86,15 @@ def read_numbered_lines(spark: SparkSession, root: str, prefix: str = LANDING_PR
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
-    return number_lines(located, root)
+    return number_lines(located, root, columns)
 
 
-def number_lines(located: DataFrame, root: str) -> DataFrame:
-    """Number the lines of a text scan (value, _uri, _block) within their objects.
+def _split_table(seq: DataFrame, root: str, columns: list[str]) -> DataFrame:
+    """One row per file split: where its lines start in the object, and the object's header facts.
 
-    Index 0 is the header line.  Rows of one file split are read in order by one task, so
-    (row id - first row id of the split) plus the line count of the object's earlier splits gives
-    the index.  Only one small row per split is aggregated and joined back; no object is gathered
-    into one task.
+    Everything that depends only on the object (path, partition, header, the position of each
+    column in the header) is computed here once per split instead of once per line.
     """
-    seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
     splits = seq.groupBy("_uri", "_block").agg(
         F.min("_seq").alias("_first_seq"),
         F.count("*").alias("_n"),
@@ -107,37 +105,77 @@ def number_lines(located: DataFrame, root: str) -> DataFrame:
         "_uri",
         "_block",
         "_first_seq",
-        F.coalesce(
-            F.sum("_n").over(by_object.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
+        F.coalesce(F.sum("_n").over(by_object.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.min_by("_first_value", "_block").over(Window.partitionBy("_uri")).alias("header"),
     )
     path = object_path(F.col("_uri"), root)
-    return seq.join(splits, ["_uri", "_block"]).select(
+    names = header_names(F.col("header"))
+    return splits.select(
+        "_uri", "_block", "_first_seq", "_before",
         path.alias("path"),
         intake_month(path).alias("intake_month"),
+        "header",
+        F.size(names).alias("_width"),
+        *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)],
+    )
+
+
+# Split tables up to this many rows (a few hundred bytes each) are broadcast to the line scan;
+# larger ones are joined by a shuffle on (file, split).
+MAX_BROADCAST_SPLITS = 20_000
+
+
+def number_lines(located: DataFrame, root: str, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
+    """Number the lines of a text scan (value, _uri, _block) within their objects.
+
+    Index 0 is the header line.  Rows of one file split are read in order by one task, so
+    (row id - first row id of the split) plus the line count of the object's earlier splits gives
+    the index.  Only one small row per split is aggregated; it is checkpointed to the shared work
+    folder, counted, and broadcast to the lines when it is proven small.  No object is gathered into
+    one task.  Output: path, intake_month, line_no, header, line, plus the header position of each
+    of ``columns`` (``_p0``, ``_p1``, ...) and the header width (``_width``) for ``parse_lines``.
+    """
+    seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
+    splits = _split_table(seq, root, columns).checkpoint(eager=True)
+    small = splits.count() <= MAX_BROADCAST_SPLITS
+    joined = seq.join(F.broadcast(splits) if small else splits, ["_uri", "_block"])
+    return joined.select(
+        "path",
+        "intake_month",
         (F.col("_seq") - F.col("_first_seq") + F.col("_before")).cast("int").alias("line_no"),
         "header",
         F.col("value").alias("line"),
+        "_width",
+        *[f"_p{i}" for i in range(len(columns))],
     )
 
 
 def parse_lines(numbered: DataFrame, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
-    """Bind each data line's fields to ``columns`` by its object's header; flag malformed lines."""
-    names = header_names(F.col("header"))
-    fields = split_fields(F.col("line"))
+    """Bind each data line's fields to ``columns`` by its object's header; flag malformed lines.
+
+    ``numbered`` comes from ``number_lines`` with the same ``columns``.  Fields are extracted once
+    per line; each column then takes its field by the header position and undoes CSV quoting with
+    plain (code-generated) string expressions.
+    """
     data = numbered.filter(F.col("line_no") > 0).select(
-        "path", "intake_month", "line_no", "header", "line",
-        names.alias("_names"), fields.alias("_fields"),
+        "path", "intake_month", "line_no", "header", "line", "_width",
+        *[f"_p{i}" for i in range(len(columns))],
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(TOKEN_PATTERN), 1).alias("_tokens"),
     )
-    ok = is_well_formed(F.col("line")) & (F.size("_fields") == F.size("_names"))
+    # the fields re-joined must give back the whole line: no character was skipped between matches
+    ok = (F.array_join("_tokens", ",") == F.col("line")) & (F.size("_tokens") == F.col("_width"))
     data = data.withColumn("_ok", ok)
+
+    def field(i: int, name: str) -> F.Column:
+        pos = F.col(f"_p{i}")
+        return F.when(F.col("_ok") & (pos > 0), unquote(F.element_at("_tokens", pos))).alias(name)
+
     return data.select(
         "path",
         "intake_month",
         "line_no",
         "header",
-        *[F.when(F.col("_ok"), field_by_name(F.col("_fields"), F.col("_names"), c)).alias(c) for c in columns],
+        *[field(i, c) for i, c in enumerate(columns)],
         F.when(~F.col("_ok"), F.col("line")).alias("raw_line"),
     )
 
@@ -146,7 +184,7 @@ def read_landing_lines(spark: SparkSession, root: str, prefix: str = LANDING_PRE
                        columns: list[str] = PATIENT_LANDING_COLUMNS,
                        partitions: list[str] | None = None) -> DataFrame:
     """All data lines of the landing folder, fields bound by header name; see the module notes."""
-    return parse_lines(read_numbered_lines(spark, root, prefix, partitions), columns)
+    return parse_lines(read_numbered_lines(spark, root, prefix, partitions, columns), columns)
 
 
 def attach_file_ids(lines: DataFrame, current: DataFrame) -> DataFrame:
@@ -169,4 +207,4 @@ def read_objects(spark: SparkSession, root: str, paths: list[str],
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
-    return parse_lines(number_lines(located, root), columns)
+    return parse_lines(number_lines(located, root, columns), columns)
