@@ -28,6 +28,19 @@ def is_well_formed(line: Column | str) -> Column:
     return as_column(line).rlike(WELL_FORMED_PATTERN)
 
 
+def split_line(line: Column | str) -> Column:
+    """The raw fields of a line (quotes still on).
+
+    A line without any double quote is split on commas directly; only lines holding a quote go
+    through the field pattern.  Re-joining the fields with commas gives the line back exactly when
+    the line is well formed.
+    """
+    c = as_column(line)
+    return F.when(c.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(TOKEN_PATTERN), 1)).otherwise(
+        F.split(c, ",", -1)
+    )
+
+
 def unquote(token: Column) -> Column:
     """Undo CSV quoting of one field: strip the outer quotes and make doubled quotes single."""
     return F.when(

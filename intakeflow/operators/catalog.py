@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.functions.numbers import parse_double, parse_long
-from intakeflow.operators.schema import header_column_order, infer_types, object_headers
-from intakeflow.sources.landing import read_landing_lines, read_numbered_lines
+from intakeflow.operators.schema import header_column_order, infer_types
+from intakeflow.sources.landing import LandingScan, parse_lines, read_landing_lines, scan_text
 from intakeflow.sources.tables import LANDING_PREFIX
 
 PARTITION_COLUMN = "intake_month"
@@ -39,11 +39,11 @@ def crawl(spark: SparkSession, root: str, current: DataFrame, prefix: str = LAND
     an optional sign and digits, double when every value is a decimal number, else string.
     Output: column_name, position, data_type, is_partition.
     """
-    numbered = read_numbered_lines(spark, root, prefix)
-    headers = object_headers(numbered).join(current.select("path", "file_id"), "path", "left")
+    scan = LandingScan(scan_text(spark, root, prefix), root)
+    headers = scan.headers().join(current.select("path", "file_id"), "path", "left")
     order = header_column_order(headers)
     names = [r.column_name for r in order.orderBy("position").collect()]
-    lines = read_landing_lines(spark, root, prefix, columns=names)
+    lines = parse_lines(scan.numbered(names), names)
     parseable = lines.filter(F.col("raw_line").isNull()).select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in names]
     )

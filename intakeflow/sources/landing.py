@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intakeflow.functions.csvline import TOKEN_PATTERN, header_names, unquote
+from intakeflow.functions.csvline import header_names, split_line, unquote
 from intakeflow.sources.tables import LANDING_PREFIX, PATIENT_LANDING_COLUMNS
 from intakeflow.sources.uploads import intake_month
 
@@ -72,28 +72,33 @@ def list_objects(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
     )
 
 
-def read_numbered_lines(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
-                        partitions: list[str] | None = None,
-                        columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
-    """Every line of every object with its 0-based index in the object and the object's header."""
+def scan_text(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
+              partitions: list[str] | None = None) -> DataFrame:
+    """The landing objects as text lines with their file location (value, _uri, _block)."""
     text = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", OBJECT_GLOB)
         .text(_folder_paths(root, prefix, partitions))
     )
-    located = text.select(
+    return text.select(
         "value",
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
-    return number_lines(located, root, columns)
 
 
-def _split_table(seq: DataFrame, root: str, columns: list[str]) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
+                        partitions: list[str] | None = None,
+                        columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
+    """Every line of every object with its 0-based index in the object and the object's header."""
+    return number_lines(scan_text(spark, root, prefix, partitions), root, columns)
+
+
+def _split_table(seq: DataFrame, root: str) -> DataFrame:
     """One row per file split: where its lines start in the object, and the object's header facts.
 
-    Everything that depends only on the object (path, partition, header, the position of each
-    column in the header) is computed here once per split instead of once per line.
+    Everything that depends only on the object (path, partition, header) is computed here once per
+    split instead of once per line.
     """
     splits = seq.groupBy("_uri", "_block").agg(
         F.min("_seq").alias("_first_seq"),
@@ -109,14 +114,12 @@ def _split_table(seq: DataFrame, root: str, columns: list[str]) -> DataFrame:
         F.min_by("_first_value", "_block").over(Window.partitionBy("_uri")).alias("header"),
     )
     path = object_path(F.col("_uri"), root)
-    names = header_names(F.col("header"))
     return splits.select(
         "_uri", "_block", "_first_seq", "_before",
         path.alias("path"),
         intake_month(path).alias("intake_month"),
         "header",
-        F.size(names).alias("_width"),
-        *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)],
+        F.size(header_names(F.col("header"))).alias("_width"),
     )
 
 
@@ -125,29 +128,46 @@ def _split_table(seq: DataFrame, root: str, columns: list[str]) -> DataFrame:
 MAX_BROADCAST_SPLITS = 20_000
 
 
-def number_lines(located: DataFrame, root: str, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
-    """Number the lines of a text scan (value, _uri, _block) within their objects.
-
-    Index 0 is the header line.  Rows of one file split are read in order by one task, so
-    (row id - first row id of the split) plus the line count of the object's earlier splits gives
-    the index.  Only one small row per split is aggregated; it is checkpointed to the shared work
-    folder, counted, and broadcast to the lines when it is proven small.  No object is gathered into
-    one task.  Output: path, intake_month, line_no, header, line, plus the header position of each
-    of ``columns`` (``_p0``, ``_p1``, ...) and the header width (``_width``) for ``parse_lines``.
+class LandingScan:
+    """One text scan of landing objects with its checkpointed split table.
+
+    Rows of one file split are read in order by one task, so (row id - first row id of the split)
+    plus the line count of the object's earlier splits gives a line's index in its object (0 is the
+    header).  Only one small row per split is aggregated; it is checkpointed to the shared work
+    folder, counted, and broadcast to the lines only when it is proven small.  No object is gathered
+    into one task.  The split table also answers header questions without another scan.
     """
-    seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
-    splits = _split_table(seq, root, columns).checkpoint(eager=True)
-    small = splits.count() <= MAX_BROADCAST_SPLITS
-    joined = seq.join(F.broadcast(splits) if small else splits, ["_uri", "_block"])
-    return joined.select(
-        "path",
-        "intake_month",
-        (F.col("_seq") - F.col("_first_seq") + F.col("_before")).cast("int").alias("line_no"),
-        "header",
-        F.col("value").alias("line"),
-        "_width",
-        *[f"_p{i}" for i in range(len(columns))],
-    )
+
+    def __init__(self, located: DataFrame, root: str):
+        self.seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
+        self.splits = _split_table(self.seq, root).checkpoint(eager=True)
+        self.small = self.splits.count() <= MAX_BROADCAST_SPLITS
+
+    def headers(self) -> DataFrame:
+        """One row per object with a first line: path, intake_month, header."""
+        return self.splits.filter(F.col("_first_seq").isNotNull()).select("path", "intake_month", "header").distinct()
+
+    def numbered(self, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
+        """path, intake_month, line_no, header, line, _width and the header position of each column."""
+        names = header_names(F.col("header"))
+        splits = self.splits.select(
+            "*", *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)]
+        )
+        joined = self.seq.join(F.broadcast(splits) if self.small else splits, ["_uri", "_block"])
+        return joined.select(
+            "path",
+            "intake_month",
+            (F.col("_seq") - F.col("_first_seq") + F.col("_before")).cast("int").alias("line_no"),
+            "header",
+            F.col("value").alias("line"),
+            "_width",
+            *[f"_p{i}" for i in range(len(columns))],
+        )
+
+
+def number_lines(located: DataFrame, root: str, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
+    """Number the lines of a text scan (value, _uri, _block) within their objects; see LandingScan."""
+    return LandingScan(located, root).numbered(columns)
 
 
 def parse_lines(numbered: DataFrame, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
@@ -160,22 +180,25 @@ def parse_lines(numbered: DataFrame, columns: list[str] = PATIENT_LANDING_COLUMN
     data = numbered.filter(F.col("line_no") > 0).select(
         "path", "intake_month", "line_no", "header", "line", "_width",
         *[f"_p{i}" for i in range(len(columns))],
-        F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(TOKEN_PATTERN), 1).alias("_tokens"),
+        split_line(F.col("line")).alias("_tokens"),
     )
     # the fields re-joined must give back the whole line: no character was skipped between matches
     ok = (F.array_join("_tokens", ",") == F.col("line")) & (F.size("_tokens") == F.col("_width"))
     data = data.withColumn("_ok", ok)
 
-    def field(i: int, name: str) -> F.Column:
-        pos = F.col(f"_p{i}")
-        return F.when(F.col("_ok") & (pos > 0), unquote(F.element_at("_tokens", pos))).alias(name)
-
-    return data.select(
+    # take each column's token first, then undo quoting on it: two small projections keep the
+    # generated code per column short instead of repeating the token lookup inside the unquoting
+    fields = data.select(
+        "path", "intake_month", "line_no", "header", "line", "_ok",
+        *[F.when(F.col("_ok") & (F.col(f"_p{i}") > 0), F.element_at("_tokens", F.col(f"_p{i}"))).alias(f"_v{i}")
+          for i in range(len(columns))],
+    )
+    return fields.select(
         "path",
         "intake_month",
         "line_no",
         "header",
-        *[field(i, c) for i, c in enumerate(columns)],
+        *[unquote(F.col(f"_v{i}")).alias(c) for i, c in enumerate(columns)],
         F.when(~F.col("_ok"), F.col("line")).alias("raw_line"),
     )
 
