@@ -3,7 +3,7 @@
 Each row links the identifier values it holds (its key, SSN, driver's licence and passport), so a
 row is a star over its values and keyless rows can bridge clusters.  Components are found by
 minimum-label propagation with pointer jumping: every round is two joins and one grouped minimum,
-and each round's labels are checkpointed to the shared folder so lineage stays short and a lost
+and each round's tables are checkpointed to the shared folder so lineage stays short and a lost
 executor costs at most one round.  The loop runs until no label changes.
 """
 
@@ -33,39 +33,46 @@ def identifier_nodes(raw: DataFrame) -> DataFrame:
 
 
 def star_edges(rows: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst), both directions, plus a self edge per node; duplicates removed."""
+    """Undirected edges (src, dst), both directions, plus a self edge for every node; no duplicates."""
     hub = F.col("nodes")[0]
     pairs = rows.select(hub.alias("a"), F.explode("nodes").alias("b")).distinct()
-    return pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct()
+    return (
+        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+        .unionByName(pairs.select(F.col("b").alias("src"), F.col("b").alias("dst")))
+        .distinct()
+    )
+
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label = the smallest node of the node's component.
 
-def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """(node, label) with label = the smallest node of the node's component."""
-    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = labels.select("node", F.least("node", "label").alias("label"))
-    if checkpoint:
-        labels = labels.checkpoint()
+    ``edges`` must hold both directions and a self edge for every node.  Each round takes the
+    smallest label among a node's neighbours (itself included), then jumps once through the label's
+    own label.  Labels only decrease, so the loop ends when no label changed.
+    """
+    # every round joins the edges again; read them from the shared folder, not their lineage
+    edges = edges.checkpoint()
+    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label")).checkpoint()
     while True:
-        # neighbours' labels
         spread = (
             edges.join(labels, edges.dst == labels.node)
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("label"))
+            .checkpoint()
         )
         # pointer jumping: a node takes the label of its label
-        jumped = spread.alias("s").join(labels.alias("l"), F.col("s.label") == F.col("l.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("l.label"), F.col("s.label"))).alias("label")
+        jumped = (
+            spread.alias("s")
+            .join(spread.alias("l"), F.col("s.label") == F.col("l.node"))
+            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("l.label")).alias("label"))
+            .checkpoint()
         )
-        new = jumped.alias("n").join(labels.alias("o"), "node").select(
-            "node", F.least(F.col("n.label"), F.col("o.label")).alias("label"),
-            (F.col("n.label") < F.col("o.label")).alias("_changed"),
+        changed = (
+            jumped.alias("n").join(labels.alias("o"), "node")
+            .filter(F.col("n.label") < F.col("o.label")).limit(1).count()
         )
-        if checkpoint:
-            new = new.checkpoint()
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.select("node", "label")
+        labels = jumped
         if changed == 0:
             return labels
 

@@ -50,26 +50,62 @@ def _folder_paths(root: str, prefix: str, partitions: list[str] | None) -> list[
     return [f"{base}/intake_month={p}" for p in partitions]
 
 
+def _filesystem(root: str):
+    """A pyarrow filesystem and base path for a folder path or URI (s3a and s3n map to s3)."""
+    import pyarrow.fs as pafs
+
+    r = root.rstrip("/")
+    if r.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + r[len("file:"):].lstrip("/")
+    if "://" in r:
+        scheme, rest = r.split("://", 1)
+        if scheme in ("s3a", "s3n"):
+            r = "s3://" + rest
+        return pafs.FileSystem.from_uri(r)
+    return pafs.LocalFileSystem(), r
+
+
+def _list_folder(root: str):
+    """mapInPandas body: list every file below each given folder (relative paths, size, mtime)."""
+    def run(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            out = []
+            for folder in pdf["folder"]:
+                for info in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=True)):
+                    name = info.path.rsplit("/", 1)[-1]
+                    if info.type == pafs.FileType.File and not name.startswith(("_", ".")):
+                        out.append((info.path[len(base) + 1:], info.size, info.mtime))
+            yield pd.DataFrame(out, columns=["path", "size_bytes", "modified_at"])
+
+    return run
+
+
 def list_objects(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
                  partitions: list[str] | None = None) -> DataFrame:
     """Every object under the prefix, zero-byte ones included: path, intake_month, size, modified time.
 
-    The binary-file source lists files without reading their bytes when ``content`` is not selected.
+    Spark's file sources skip zero-byte files, so objects are listed with a filesystem listing:
+    the partition folders on the driver (one entry per month), then each folder by its own task.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", OBJECT_GLOB)
-        .load(_folder_paths(root, prefix, partitions))
-        .select(F.col("path").alias("_uri"), "length", "modificationTime")
-    )
-    path = object_path(F.col("_uri"), root)
-    return listing.select(
-        path.alias("path"),
-        intake_month(path).alias("intake_month"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    import pyarrow.fs as pafs
+
+    fs, base = _filesystem(root)
+    if partitions is None:
+        infos = fs.get_file_info(pafs.FileSelector(f"{base}/{prefix}", allow_not_found=True))
+        folders = [f"{prefix}/{i.base_name}" for i in infos if i.type == pafs.FileType.Directory]
+    else:
+        folders = [f"{prefix}/intake_month={p}" for p in partitions]
+    listing = spark.createDataFrame([(f,) for f in folders], "folder string")
+    if folders:
+        listing = listing.repartition(min(len(folders), spark.sparkContext.defaultParallelism))
+    files = listing.mapInPandas(
+        _list_folder(root), "path string, size_bytes bigint, modified_at timestamp"
+    ).filter(F.col("path").endswith(OBJECT_GLOB.lstrip("*")))
+    return files.select("path", intake_month(F.col("path")).alias("intake_month"), "size_bytes", "modified_at")
 
 
 def scan_text(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX,
