@@ -11,6 +11,7 @@ etags already ingested are kept in a small table next to the raw folder and skip
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +20,13 @@ from intakeflow.operators import arrivals
 from intakeflow.operators.mapping import Rule, apply_mapping
 from intakeflow.sources.landing import read_objects
 from intakeflow.streaming.events import NOTIFICATION_SCHEMA, event_stream
-from intakeflow.streaming.ingest import write_batch_partition
+from intakeflow.streaming.ingest import source_columns, write_batch_partition
 
 
 def _seen(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema("path string, etag string, ingest_batch bigint").parquet(path)
-    except Exception:
+    except AnalysisException:  # nothing ingested yet
         return spark.createDataFrame([], "path string, etag string, ingest_batch bigint")
 
 
@@ -42,7 +43,7 @@ def ingest_notified(batch: DataFrame, batch_id: int, inventory: DataFrame, root:
         write_batch_partition(unmatched, unmatched_path, batch_id)
         # the object paths of one notification batch are few; the reader needs them as a list
         paths = [r.path for r in uploads.select("path").distinct().collect()]
-        lines = read_objects(spark, root, paths)
+        lines = read_objects(spark, root, paths, source_columns(rules))
         raw = apply_mapping(lines.filter(F.col("raw_line").isNull()), rules)
         write_batch_partition(raw, raw_path, batch_id)
         write_batch_partition(uploads, seen_path, batch_id)
