@@ -9,7 +9,3 @@ from pyspark.sql import functions as F
 def as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
-
-def null_safe_tuple(*cols: str) -> Column:
-    """A struct of the given columns; two structs compare equal when NULLs sit in the same places."""
-    return F.struct(*[F.col(c) for c in cols])

@@ -16,16 +16,12 @@ from intakeflow.functions.columns import as_column
 # One field: a quoted run with doubled inner quotes, or an unquoted run without commas or quotes.
 # Possessive quantifiers keep the Java regex engine from deep backtracking on long fields.
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
-# A whole line made only of such fields, separated by commas.
-WELL_FORMED_PATTERN = rf"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+$"
 # Field extraction over the line with a comma put in front: every field with the comma before it.
 # Each match consumes its comma, so an empty field is never a zero-length match (which the regex
 # engine would step over).
 TOKEN_PATTERN = rf",({FIELD_PATTERN})"
 
 
-def is_well_formed(line: Column | str) -> Column:
-    return as_column(line).rlike(WELL_FORMED_PATTERN)
 
 
 def split_line(line: Column | str) -> Column:
@@ -48,16 +44,6 @@ def unquote(token: Column) -> Column:
     ).otherwise(token)
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of a well-formed line, quotes undone and doubled quotes made single."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(TOKEN_PATTERN), 1)
-    return F.transform(
-        tokens,
-        lambda t: F.when(
-            t.startswith('"'),
-            F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(t),
-    )
 
 
 def header_names(header: Column | str) -> Column:
@@ -72,8 +58,3 @@ def quote_field(value: Column | str) -> Column:
     needs = v.rlike('[,"\r\n]')
     return F.when(needs, F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
 
-
-def field_by_name(fields: Column, names: Column, name: str) -> Column:
-    """The field under a header name (already lower-cased), or NULL when the header lacks it."""
-    pos = F.array_position(names, F.lit(name))
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from intakeflow.functions.csvline import header_names
 from intakeflow.functions.numbers import rank_to_type, value_rank
 from intakeflow.functions.text import empty_to_null
-from intakeflow.sources.tables import PATIENT_LANDING_COLUMNS
 
 
-def object_headers(numbered: DataFrame) -> DataFrame:
-    """One row per object that has a first line: path and header (from the numbered line scan)."""
-    return numbered.filter(F.col("line_no") == 0).select("path", "header")
 
 
 def header_column_order(headers: DataFrame, order_col: str = "file_id") -> DataFrame:
@@ -33,24 +29,11 @@ def header_column_order(headers: DataFrame, order_col: str = "file_id") -> DataF
     )
 
 
-def distinct_header_names(headers: DataFrame) -> list[str]:
-    """The distinct lower-cased names over all headers (layouts are few; only names reach the driver)."""
-    rows = (
-        headers.filter(F.col("header") != "")
-        .select(F.explode(header_names(F.col("header"))).alias("n"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r.n for r in rows)
 
 
-def merged_columns(names: list[str], preferred: list[str] = PATIENT_LANDING_COLUMNS) -> list[str]:
-    """Order merged names: the preferred (known) order first, then any other names alphabetically."""
-    known = [c for c in preferred if c in names]
-    return known + sorted(n for n in names if n not in preferred)
 
 
-def csv_rows(lines: DataFrame, columns: list[str], lead: list[str] = ("path",)) -> DataFrame:
+def csv_rows(lines: DataFrame, columns: list[str], lead: tuple[str, ...] | list[str] = ("path",)) -> DataFrame:
     """All-string table rows of parseable lines: ``lead`` columns then ``columns``; '' becomes NULL."""
     return lines.filter(F.col("raw_line").isNull()).select(
         *lead, *[empty_to_null(F.col(c)).alias(c) for c in columns]
