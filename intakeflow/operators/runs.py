@@ -92,7 +92,7 @@ def once_per_envelope(df: DataFrame, received_col: str = "received_at") -> DataF
     )
 
 
-def glue_run_events(events: DataFrame) -> DataFrame:
+def stage_run_events(events: DataFrame) -> DataFrame:
     """Valid crawler and job events of the intake's source, one per envelope id."""
     parsed = parse_state_events(events).filter(
         F.col("valid") & (F.col("source") == EVENT_SOURCE) & F.col("detail_type").isin(CRAWLER_EVENT, JOB_EVENT)
@@ -109,7 +109,7 @@ def glue_run_events(events: DataFrame) -> DataFrame:
 
 def failure_summary(events: DataFrame) -> DataFrame:
     """Per crawler or job name and UTC day: succeeded, failed and other outcomes."""
-    runs = glue_run_events(events)
+    runs = stage_run_events(events)
     is_crawler = F.col("detail_type") == CRAWLER_EVENT
     name = F.when(is_crawler, F.col("crawler_name")).otherwise(F.col("job_name"))
     succeeded = (is_crawler & (F.col("state") == "Succeeded")) | (~is_crawler & (F.col("state") == "SUCCEEDED"))
@@ -162,7 +162,7 @@ def handoff_latency(events: DataFrame) -> DataFrame:
     crawls = once_per_envelope(matched.select("envelope_id", "event_time", "received_at")).select(
         F.col("envelope_id").alias("id"), F.col("event_time").alias("ts")
     ).filter(F.col("ts").isNotNull())
-    runs = glue_run_events(events)
+    runs = stage_run_events(events)
     transforms = runs.filter(
         (F.col("detail_type") == JOB_EVENT) & (F.col("job_name") == TRANSFORM_JOB) & F.col("event_time").isNotNull()
     ).select(F.col("envelope_id").alias("id"), F.col("event_time").alias("ts"), "state")
