@@ -2,9 +2,10 @@
 
 Each row links the identifier values it holds (its key, SSN, driver's licence and passport), so a
 row is a star over its values and keyless rows can bridge clusters.  Components are found by
-minimum-label propagation with pointer jumping: every round is two joins and one grouped minimum,
-and each round's tables are checkpointed to the shared folder so lineage stays short and a lost
-executor costs at most one round.  The loop runs until no label changes.
+alternating large-star and small-star steps over a distinct edge table: every step is one grouped
+minimum (combined map-side, so a hot identifier does not land whole in one task) and one join on
+the node, and each step's edges are checkpointed to the shared folder so lineage stays short and a
+lost executor costs at most one step.  The loop ends when the edges form one star per component.
 """
 
 from __future__ import annotations
@@ -33,56 +34,79 @@ def identifier_nodes(raw: DataFrame) -> DataFrame:
 
 
 def star_edges(rows: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst), both directions, plus a self edge for every node; no duplicates."""
+    """Distinct undirected edges as (hi, lo) with hi > lo: each row's first node linked to the others."""
     hub = F.col("nodes")[0]
-    pairs = rows.select(hub.alias("a"), F.explode("nodes").alias("b")).distinct()
+    pairs = rows.select(hub.alias("a"), F.explode("nodes").alias("b")).filter(F.col("a") != F.col("b"))
+    return pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+
+
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """Per node with a smaller neighbour: (hi, m) with m the smallest such neighbour."""
+    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node to the smallest node around each of its smaller neighbours."""
+    m = _smallest_lower(edges).withColumnRenamed("hi", "node")
     return (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("b").alias("dst")))
+        edges.join(m, edges.lo == m.node, "left")
+        .select("hi", F.coalesce("m", "lo").alias("lo"))
         .distinct()
     )
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Re-hang every node and its smaller neighbours on the smallest of those neighbours."""
+    m = _smallest_lower(edges)
+    neighbours = (
+        edges.join(m, "hi")
+        .filter(F.col("lo") != F.col("m"))
+        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    )
+    return neighbours.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node with a smaller neighbour has exactly one, and that one has none."""
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    bad = (
+        roles.groupBy("node")
+        .agg(F.sum("as_hi").alias("as_hi"), F.max("as_lo").alias("as_lo"))
+        .filter((F.col("as_hi") > 1) | ((F.col("as_hi") > 0) & (F.col("as_lo") > 0)))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, label) with label = the smallest node of the node's component.
+    """(hi, lo) per node that is not the smallest of its component, with lo that smallest node.
 
-    ``edges`` must hold both directions and a self edge for every node.  Each round takes the
-    smallest label among a node's neighbours (itself included), then jumps once through the label's
-    own label.  Labels only decrease, so the loop ends when no label changed.
+    ``edges`` holds each undirected edge once as (hi, lo), hi > lo.  Large-star and small-star steps
+    alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): each keeps the
+    components, and together they reach a forest of stars centred on each component's minimum in
+    O(log^2 n) rounds.  Every step is one grouped minimum and one join on the node; each step's
+    edges are checkpointed to the shared folder, so lineage stays short and a lost executor costs at
+    most one step.
     """
-    # every round joins the edges again; read them from the shared folder, not their lineage
     edges = edges.checkpoint()
-    labels = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label")).checkpoint()
-    while True:
-        spread = (
-            edges.join(labels, edges.dst == labels.node)
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        # pointer jumping: a node takes the label of its label
-        jumped = (
-            spread.alias("s")
-            .join(spread.alias("l"), F.col("s.label") == F.col("l.node"))
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("l.label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .filter(F.col("n.label") < F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+    while not _is_star_forest(edges):
+        edges = _large_star(edges).checkpoint()
+        edges = _small_star(edges).checkpoint()
+    return edges
 
 
 def identity_clusters(raw: DataFrame) -> DataFrame:
     """Per patient key: cluster_id (smallest key in its cluster) and cluster_keys (distinct keys)."""
-    edges = star_edges(identifier_nodes(raw))
-    labels = connected_components(edges)
-    keys = labels.filter(F.col("node").startswith(f"{KEY_TAG}:")).select(
-        F.substring("node", len(KEY_TAG) + 2, 1 << 30).alias("id"), "label"
+    rows = identifier_nodes(raw)
+    stars = connected_components(star_edges(rows))
+    key_nodes = (
+        rows.select(F.explode("nodes").alias("node"))
+        .filter(F.col("node").startswith(f"{KEY_TAG}:"))
+        .distinct()
+    )
+    keys = key_nodes.join(stars, key_nodes.node == stars.hi, "left").select(
+        F.substring("node", len(KEY_TAG) + 2, 1 << 30).alias("id"), F.coalesce("lo", "node").alias("label")
     )
     per_cluster = keys.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_keys"))
     return keys.join(per_cluster, "label").select("id", "cluster_id", "cluster_keys")

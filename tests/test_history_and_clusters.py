@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from intakeflow.operators import graph, history
@@ -82,8 +84,9 @@ def test_history_merge_equals_full_build(spark):
     assert sorted(map(tuple, merged.select(cols).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
-def test_identity_clusters_match_union_find(spark):
-    rows, df = _lines(spark, seed=3)
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_identity_clusters_match_union_find(spark, seed):
+    rows, df = _lines(spark, seed=seed)
     parent = {}
 
     def find(x):
