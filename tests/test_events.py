@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from intakeflow.operators import arrivals, runs
 
@@ -96,3 +97,32 @@ def test_handoff_takes_first_transform_before_next_crawl(spark):
     got = sorted((r.envelope_id, r.transform_state, r.latency_seconds)
                  for r in runs.handoff_latency(_state(spark, bodies)).collect())
     assert got == [("e0", "RUNNING", 30), ("e3", None, None), ("e4", "FAILED", 172800)]
+
+
+def test_lag_profile_bands_against_brute_force(spark):
+    # made-up deliveries in one hour, each received at 10:30 with its newest record at the given time
+    times = {
+        "early_clock": "2024-01-02T10:31:00Z",
+        "seconds": "2024-01-02T10:29:30Z",
+        "one_minute": "2024-01-02T10:29:00Z",
+        "exactly_late": "2024-01-02T09:30:00Z",
+        "just_late": "2024-01-02T09:29:59.999Z",
+        "exactly_day": "2024-01-01T10:30:00Z",
+        "days": "2023-12-30T00:00:00Z",
+        "unreadable": "not a time",
+    }
+    bodies = [json.dumps({"Records": [_record("k", time="2023-01-01T00:00:00Z"), _record("k2", time=t)]})
+              for t in times.values()]
+    rows = [(i, "2024-01-02 10:30:00", b) for i, b in enumerate(bodies)] + [(99, "2024-01-02 11:00:00", "{")]
+    notes = spark.createDataFrame(rows, "message_id bigint, received_at string, body string").selectExpr(
+        "message_id", "CAST(received_at AS TIMESTAMP) AS received_at", "body"
+    )
+    got = [r.asDict() for r in arrivals.lag_profile(notes).collect()]
+    assert len(got) == 1
+    row = got[0]
+    # 'unreadable' falls back to the older record of its body, three hundred and some days late
+    assert (row["deliveries"], row["lag_under_1m"], row["lag_1m_to_late"], row["lag_late_to_1d"], row["lag_over_1d"]) \
+        == (8, 2, 2, 2, 2)
+    assert row["late_deliveries"] == 4 and row["late_share"] == 0.5
+    oldest = datetime(2024, 1, 2, 10, 30) - datetime(2023, 1, 1)
+    assert row["max_lag_seconds"] == int(oldest.total_seconds())
