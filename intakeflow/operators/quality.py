@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intakeflow.functions.csvline import header_names
+from intakeflow.functions.csvline import header_names, split_line
 from intakeflow.functions.numbers import convert_text, normalise_type
 from intakeflow.functions.text import code_point_length, has_non_ascii, non_ascii_count
 from intakeflow.operators.mapping import Rule
@@ -123,6 +123,47 @@ def landing_manifest(inventory: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+# Kinds of malformed landing line, in the order they are tested.
+MALFORMATION_KINDS = ["unterminated_quote", "bad_quoting", "too_few_fields", "too_many_fields", "other"]
+
+
+def quarantine_summary(current: DataFrame, records: DataFrame) -> DataFrame:
+    """Malformed lines per current upload and kind of malformation, with the first such line.
+
+    A line has an unterminated quote when it holds an odd number of double quotes; bad quoting when
+    its quotes balance but it is not a sequence of well-formed fields (text around a quoted field,
+    a quote inside an unquoted one); otherwise its field count is compared with its header's.
+    Lines are reduced per (upload, quote parity, well-formedness, field count) before the join with
+    the inventory, so an upload holding most of the bad lines adds one row to the join, not millions.
+    """
+    line = F.col("raw_line")
+    tokens = split_line(line)
+    shape = (
+        records.filter(line.isNotNull())
+        .select(
+            "file_id", "line_no",
+            ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1).alias("odd_quotes"),
+            (F.array_join(tokens, ",") == line).alias("well_formed"),
+            F.size(tokens).alias("fields"),
+        )
+        .groupBy("file_id", "odd_quotes", "well_formed", "fields")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no"))
+    )
+    width = F.when(F.col("header") == "", F.lit(0)).otherwise(F.size(F.split("header", ",")))
+    kind = (
+        F.when(F.col("odd_quotes"), F.lit("unterminated_quote"))
+        .when(~F.col("well_formed"), F.lit("bad_quoting"))
+        .when(F.col("fields") < F.col("width"), F.lit("too_few_fields"))
+        .when(F.col("fields") > F.col("width"), F.lit("too_many_fields"))
+        .otherwise(F.lit("other"))
+    )
+    return (
+        shape.join(current.select("file_id", "path", width.alias("width")), "file_id")
+        .groupBy("file_id", "path", kind.alias("kind"))
+        .agg(F.sum("lines").alias("lines"), F.min("first_line_no").alias("first_line_no"))
+    )
+
+
 def rewritten_paths(files: DataFrame) -> DataFrame:
     """Paths uploaded more than once: uploads, first and last upload id, distinct etags."""
     return (

@@ -14,7 +14,7 @@ from intakeflow.operators import graph, history, quality, reports
 from intakeflow.operators.mapping import apply_mapping, rules_from_table
 from intakeflow.plans.intake_sql import CLEAN_SELECT, RAW_COLUMNS_SQL, key_sql, raw_cte, strip_sql, tidy_sql
 from intakeflow.sources.tables import PATIENT_RAW_COLUMNS, read_table
-from intakeflow.sources.uploads import intake_tables, parseable, upload_inventory, upload_lines
+from intakeflow.sources.uploads import current_uploads, intake_tables, parseable, upload_inventory, upload_lines
 from intakeflow.functions.text import strip_non_ascii, trim_to_null
 
 NAME_COLUMNS = ["first_name", "surname", "maiden_name"]
@@ -103,6 +103,12 @@ def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return quality.landing_manifest(upload_inventory(files), records)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed-line counts per current upload and kind of malformation."""
+    files, records = intake_tables(spark, folder)
+    return quality.quarantine_summary(current_uploads(files), records)
+
+
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     rules = rules_from_table(read_table(spark, folder, "mapping_rules"))
     return quality.header_drift(read_table(spark, folder, "landing_files"), rules)
@@ -195,6 +201,30 @@ SELECT f.file_id, f.path, NULLIF(regexp_extract(f.path, 'intake_month=([^/]+)/',
        coalesce(c.lines, 0) AS lines, coalesce(c.malformed, 0) AS malformed
 FROM landing_files f LEFT JOIN counts c USING (file_id)"""
 
+QUARANTINE_SUMMARY_SQL = """WITH cur AS (
+  SELECT * FROM (SELECT *, max(file_id) OVER (PARTITION BY path) AS max_id FROM landing_files) WHERE file_id = max_id
+),
+bad AS (
+  SELECT file_id, line_no, raw_line AS line,
+         CASE WHEN contains(raw_line, '"')
+              THEN regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,"]*)', 1)
+              ELSE string_split(raw_line, ',') END AS tokens
+  FROM patient_records WHERE raw_line IS NOT NULL
+),
+kinds AS (
+  SELECT b.file_id, c.path, b.line_no,
+         CASE WHEN (length(b.line) - length(replace(b.line, '"', ''))) % 2 = 1 THEN 'unterminated_quote'
+              WHEN array_to_string(b.tokens, ',') <> b.line THEN 'bad_quoting'
+              WHEN len(b.tokens) < (CASE WHEN c.header = '' THEN 0 ELSE len(string_split(c.header, ',')) END)
+                THEN 'too_few_fields'
+              WHEN len(b.tokens) > (CASE WHEN c.header = '' THEN 0 ELSE len(string_split(c.header, ',')) END)
+                THEN 'too_many_fields'
+              ELSE 'other' END AS kind
+  FROM bad b JOIN cur c USING (file_id)
+)
+SELECT file_id, path, kind, count(*) AS lines, CAST(min(line_no) AS INTEGER) AS first_line_no
+FROM kinds GROUP BY file_id, path, kind"""
+
 HEADER_DRIFT_SQL = """WITH src AS (
   SELECT list(source_column ORDER BY position) AS cols FROM (SELECT DISTINCT position, source_column
   FROM mapping_rules WHERE mapping_name = 'patients_raw')
@@ -230,4 +260,5 @@ REFERENCE_SQL = {
     "rewritten_file_report": REWRITTEN_PATHS_SQL,
     "landing_manifest": LANDING_MANIFEST_SQL,
     "header_drift_report": HEADER_DRIFT_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
 }
