@@ -72,6 +72,10 @@ def test_upsert_and_history_match_brute_force(spark):
     got = [(r.id, r.version, r.from_file_id, r.from_line_no, r.to_file_id, r.to_line_no, r.is_current)
            for r in history.build_history(keyed).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+    # uploads cut into blocks of a few lines give the same versions
+    got = [(r.id, r.version, r.from_file_id, r.from_line_no, r.to_file_id, r.to_line_no, r.is_current)
+           for r in history.build_history(keyed, block_lines=4).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_history_merge_equals_full_build(spark):
@@ -82,6 +86,9 @@ def test_history_merge_equals_full_build(spark):
     merged = history.merge_history(first, keyed.filter("file_id > 4"))
     cols = full.columns
     assert sorted(map(tuple, merged.select(cols).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    blocked = history.merge_history(history.build_history(keyed.filter("file_id <= 4"), block_lines=3),
+                                    keyed.filter("file_id > 4"), block_lines=3)
+    assert sorted(map(tuple, blocked.select(cols).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
 @pytest.mark.parametrize("seed", [3, 11, 29])
