@@ -132,8 +132,10 @@ def assign_to_latest(anchors: DataFrame, items: DataFrame) -> DataFrame:
 
     Both inputs have ``id`` and ``ts``.  Rows are ordered within one-minute buckets (a window per
     bucket); an item with no anchor earlier in its bucket takes the last anchor of the nearest
-    earlier bucket, looked up by an equi-join on a table with one small row per bucket.  No step
-    orders all events in one task.  Output: item_id, item_ts, anchor_id, anchor_ts.
+    earlier bucket.  That carry is found in two more levels: over the minute rows of one day (a
+    window per day) and, for a day's first minutes, over one row per day, the only window without a
+    partition, whose size is the number of days spanned, not the number of events.
+    Output: item_id, item_ts, anchor_id, anchor_ts.
     """
     anchor = F.struct(F.col("ts").alias("ats"), F.col("id").alias("aid"))
     tl = (
@@ -143,10 +145,17 @@ def assign_to_latest(anchors: DataFrame, items: DataFrame) -> DataFrame:
     )
     in_bucket = Window.partitionBy("bucket").orderBy("ts", "kind", "id").rowsBetween(Window.unboundedPreceding, 0)
     tl = tl.withColumn("_a", F.last(F.when(F.col("kind") == 0, anchor), ignorenulls=True).over(in_bucket))
-    # per bucket: its last anchor; then the last anchor of any earlier bucket (buckets are small rows)
-    per_bucket = tl.groupBy("bucket").agg(F.max(F.when(F.col("kind") == 0, anchor)).alias("_last"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    # per minute: its last anchor; carried forward within each day, then across days
+    per_bucket = tl.groupBy("bucket").agg(F.max(F.when(F.col("kind") == 0, anchor)).alias("_last")).withColumn(
+        "day", F.date_trunc("day", "bucket")
+    )
+    in_day = Window.partitionBy("day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_bucket.groupBy("day").agg(F.max("_last").alias("_day_last"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day_carry = per_day.select("day", F.last("_day_last", ignorenulls=True).over(earlier_days).alias("_day_carry"))
+    carry = per_bucket.select(
+        "bucket", "day", F.last("_last", ignorenulls=True).over(in_day).alias("_minute_carry")
+    ).join(day_carry, "day").select("bucket", F.coalesce("_minute_carry", "_day_carry").alias("_carry"))
     found = tl.filter("kind = 1").join(carry, "bucket", "left").select(
         "id", "ts", F.coalesce("_a", "_carry").alias("_a")
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from intakeflow.operators import arrivals, runs
 
@@ -126,3 +127,26 @@ def test_lag_profile_bands_against_brute_force(spark):
     assert row["late_deliveries"] == 4 and row["late_share"] == 0.5
     oldest = datetime(2024, 1, 2, 10, 30) - datetime(2023, 1, 1)
     assert row["max_lag_seconds"] == int(oldest.total_seconds())
+
+
+def test_assign_to_latest_matches_brute_force(spark):
+    # made-up anchor and item times over four days, on a coarse grid so that ties and empty days occur
+    rng = random.Random(13)
+    start = datetime(2024, 3, 1)
+
+    def when():
+        return start + timedelta(minutes=rng.choice([0, 1, 7, 59, 60, 61, 1439, 1440, 2000, 4000, 5000]),
+                                 seconds=rng.choice([0, 30]))
+
+    anchors = [(f"a{i:02d}", when()) for i in range(12)]
+    items = [(f"i{i:02d}", when()) for i in range(40)] + [("early", start - timedelta(days=1))]
+    schema = "id string, ts timestamp"
+    got = {r.item_id: (r.anchor_id, r.anchor_ts)
+           for r in runs.assign_to_latest(spark.createDataFrame(anchors, schema),
+                                          spark.createDataFrame(items, schema)).collect()}
+    want = {}
+    for iid, its in items:
+        before = [(ats, aid) for aid, ats in anchors if ats <= its]
+        best = max(before) if before else None
+        want[iid] = (best[1], best[0]) if best else (None, None)
+    assert got == want
