@@ -164,6 +164,31 @@ def quarantine_summary(current: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def truncated_uploads(current: DataFrame, records: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Current uploads far smaller than their intake month's median upload: likely cut-off transfers.
+
+    Lines are counted per upload first (one partial row per task and upload), so the join and the
+    per-month medians run over one row per upload, never over lines.  An upload is reported when its
+    data lines or its bytes fall below ``ratio`` times the month's median (uploads outside a month
+    folder form one group).
+    """
+    counts = upload_line_counts(records)
+    uploads = current.join(counts, "file_id", "left").select(
+        "file_id", "path", "intake_month",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "size_bytes",
+    )
+    medians = uploads.groupBy(F.col("intake_month").alias("_month")).agg(
+        F.median("lines").alias("median_lines"), F.median("size_bytes").alias("median_size_bytes")
+    )
+    flagged = uploads.join(medians, F.col("intake_month").eqNullSafe(F.col("_month"))).select(
+        "file_id", "path", "intake_month", "lines", "size_bytes",
+        "median_lines", "median_size_bytes",
+        (F.col("lines") < F.col("median_lines") * ratio).alias("short_lines"),
+        (F.col("size_bytes") < F.col("median_size_bytes") * ratio).alias("small_size"),
+    )
+    return flagged.filter(F.col("short_lines") | F.col("small_size"))
+
+
 def rewritten_paths(files: DataFrame) -> DataFrame:
     """Paths uploaded more than once: uploads, first and last upload id, distinct etags."""
     return (

@@ -140,6 +140,12 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_summary(current_uploads(files), records)
 
 
+def truncated_upload_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Current uploads with under half the lines or bytes of their intake month's median upload."""
+    files, records = intake_tables(spark, folder)
+    return quality.truncated_uploads(current_uploads(files), records)
+
+
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     rules = rules_from_table(read_table(spark, folder, "mapping_rules"))
     return quality.header_drift(read_table(spark, folder, "landing_files"), rules)
@@ -256,6 +262,26 @@ kinds AS (
 SELECT file_id, path, kind, count(*) AS lines, CAST(min(line_no) AS INTEGER) AS first_line_no
 FROM kinds GROUP BY file_id, path, kind"""
 
+TRUNCATED_UPLOADS_SQL = """WITH cur AS (
+  SELECT * FROM (SELECT *, max(file_id) OVER (PARTITION BY path) AS max_id FROM landing_files) WHERE file_id = max_id
+),
+counts AS (SELECT file_id, count(*) AS lines FROM patient_records GROUP BY file_id),
+ups AS (
+  SELECT c.file_id, c.path, NULLIF(regexp_extract(c.path, 'intake_month=([^/]+)/', 1), '') AS intake_month,
+         coalesce(n.lines, 0) AS lines, c.size_bytes
+  FROM cur c LEFT JOIN counts n USING (file_id)
+),
+med AS (
+  SELECT intake_month, median(lines) AS median_lines, median(size_bytes) AS median_size_bytes
+  FROM ups GROUP BY intake_month
+)
+SELECT * FROM (
+  SELECT u.file_id, u.path, u.intake_month, u.lines, u.size_bytes,
+         CAST(m.median_lines AS DOUBLE) AS median_lines, CAST(m.median_size_bytes AS DOUBLE) AS median_size_bytes,
+         u.lines < m.median_lines * 0.5 AS short_lines, u.size_bytes < m.median_size_bytes * 0.5 AS small_size
+  FROM ups u JOIN med m ON u.intake_month IS NOT DISTINCT FROM m.intake_month
+) WHERE short_lines OR small_size"""
+
 HEADER_DRIFT_SQL = """WITH src AS (
   SELECT list(source_column ORDER BY position) AS cols FROM (SELECT DISTINCT position, source_column
   FROM mapping_rules WHERE mapping_name = 'patients_raw')
@@ -293,4 +319,5 @@ REFERENCE_SQL = {
     "landing_manifest": LANDING_MANIFEST_SQL,
     "header_drift_report": HEADER_DRIFT_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "truncated_upload_report": TRUNCATED_UPLOADS_SQL,
 }
