@@ -34,7 +34,7 @@ from intakeflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
 WORDS_AT_ONCE = 1 << 20
-PROBE_BITS = 40  # besides the bucket; a chance match is found out when windows are compared
+PROBE_BITS = 32  # besides the bucket; a chance match is found out when windows are compared
 REFERENCE, PROBE = 0, 1
 PACKED = "bucket int, kind int, size int, columns array<binary>"
 LAST_ID = (1 << 63) - 1
@@ -226,11 +226,13 @@ def remove_repeats(
         rows = [without_windows(text, place, size) for text, place in zip(texts, places)]
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    order = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
-    dealt = docs.withColumn("_repeat_id", order).repartition("_repeat_id")
+    # The id travels once, so that all uses of the dealt texts can share one shuffle.
+    number = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
+    dealt = docs.withColumn("_repeat_id", number).drop(id_column).repartition("_repeat_id")
     windows = repeated_windows(dealt.select(F.col("_repeat_id").alias("id"), F.col(text_column).alias("text")), size)
     marked = dealt.join(windows.withColumnsRenamed({"id": "_repeat_id", "places": "_repeat_places"}), "_repeat_id", "left")
-    result = marked.withColumn("_repeat_cut", cut(text_column, "_repeat_places"))
+    number = F.nullif("_repeat_id", F.lit(LAST_ID)).cast(docs.schema[id_column].dataType)
+    result = marked.withColumns({id_column: number, "_repeat_cut": cut(text_column, "_repeat_places")})
     new = {text_column: "text", "n_words": "n_words", "n_removed": "n_removed"}
     names = [*docs.columns, *(name for name in new if name not in docs.columns)]
     return result.select(*(F.col(f"_repeat_cut.{new[n]}").alias(n) if n in new else F.col(f"`{n}`") for n in names))
