@@ -1,8 +1,8 @@
 """Writers for the raw and clean layers and the managed tables.
 
 * Appends add Snappy Parquet files and never touch files already there.
-* Overwrites first materialise the new result in the shared work folder; only a complete result
-  replaces the old contents, so a failing job never leaves a half-deleted layer behind.
+* Overwrites write the new result beside the old folder and then swap the two by renaming, so a failing
+  job leaves the old rows in place.  The replaced folder is kept as ``<path>.replaced-<id>``.
 * Publishing several formats evaluates the result once and copies it to every format.
 * Delta needs its connector on the classpath; without it the Delta calls fail with a clear error
   and nothing is written.
@@ -10,11 +10,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.session import new_work_dir
+from intakeflow.session import materialise, new_work_dir
 
 
 class DeltaUnavailable(RuntimeError):
@@ -29,23 +31,38 @@ def append_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | lis
     writer.parquet(path)
 
 
-def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once to a fresh folder in the shared work folder and return it read back.
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the folder ``new`` in the place of ``path``; what was there stays beside it under another name.
 
-    Unlike ``persist``, the copy survives the loss of executors, and it cuts the lineage so later
-    jobs do not recompute the source.
+    Both steps only rename.  If the second one fails, the old folder is put back.
     """
-    spark = df.sparkSession
-    stage = new_work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(stage)
-    return spark.read.parquet(stage)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    old = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.replaced-{uuid.uuid4().hex[:12]}")
+    had_old = files.exists(target)
+    if had_old and not files.rename(target, old):
+        raise OSError(f"cannot set aside {path}")
+    try:
+        moved = files.rename(spark._jvm.org.apache.hadoop.fs.Path(new), target)
+    finally:
+        if had_old and not files.exists(target):
+            files.rename(old, target)
+    if not moved:
+        raise OSError(f"cannot move {new} to {path}")
+
+
+def overwrite_folder(df: DataFrame, path: str, fmt: str, **options: str) -> None:
+    """Replace a folder's contents with ``df``; until the new files are complete, the old ones are untouched."""
+    path = path.rstrip("/")
+    new = f"{path}.new-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).options(**options).save(new)
+    replace_folder(df.sparkSession, new, path)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet folder's contents with ``df``; the old rows stay until the new ones are complete."""
-    staged = materialise(df, "overwrite-stage")
-    staged.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    """Replace a Parquet folder's contents with ``df``, which may read from that folder."""
+    overwrite_folder(df, path, "parquet", compression="snappy")
+    return df.sparkSession.read.parquet(path)
 
 
 def delta_available(spark: SparkSession) -> bool:
@@ -85,7 +102,9 @@ def read_delta(spark: SparkSession, path: str) -> DataFrame:
 def write_format(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "delta":
         _require_delta(df.sparkSession)
-    df.write.format(fmt).mode("overwrite").save(path)
+        df.write.format(fmt).mode("overwrite").save(path)
+    else:
+        overwrite_folder(df, path, fmt)
 
 
 def read_format(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -131,9 +150,19 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def save_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Create or replace managed table ``database.name`` from ``df``; running twice gives the same table."""
+    """Create or replace table ``database.name`` from ``df``; running twice gives the same table.
+
+    The table is managed, unless a folder left by an earlier run is in its place: then the table gets a
+    fresh folder in the shared work folder, and the left one is not touched.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     full = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    writer = df.write.mode("overwrite").format("parquet")
+    try:
+        writer.saveAsTable(full)
+    except PySparkException as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        writer.option("path", new_work_dir(spark, f"table-{name}")).saveAsTable(full)
     return spark.table(full)

@@ -4,13 +4,12 @@
     raw --cleanse (full refresh)--> clean/<format> (overwrite) --> audits
 
 Each step takes paths and names as arguments and returns DataFrames.  The conversion scans the
-landing objects once: the parsed lines are kept on executor disk while both the typed raw rows and
-the quarantined malformed lines are written.
+landing objects once: the parsed lines are stored in the shared work folder, and both the typed raw rows
+and the quarantined malformed lines are written from there.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from intakeflow.operators.catalog import crawl, register_table, table_lines
 from intakeflow.operators.cleanse import cleanse_people
 from intakeflow.operators.mapping import PATIENT_RULES, Rule, apply_mapping
 from intakeflow.operators.sinks import append_parquet, publish_formats, read_format, save_table
+from intakeflow.session import materialise
 from intakeflow.sources.landing import attach_file_ids
 from intakeflow.sources.tables import LANDING_PREFIX
 
@@ -60,19 +60,14 @@ def convert_to_raw(spark: SparkSession, table: str, rules: list[Rule], raw_path:
     ``quarantine_path`` (file_id, path, line_no, raw_line) and never fail the run.  Returns the rows
     appended by this run.
     """
-    lines = table_lines(spark, table)
+    lines = materialise(table_lines(spark, table), "parsed-lines")
+    append_parquet(apply_mapping(lines.filter(F.col("raw_line").isNull()), rules), raw_path)
+    bad = lines.filter(F.col("raw_line").isNotNull())
     if current is not None:
-        lines = attach_file_ids(lines, current)
+        bad = attach_file_ids(bad, current)
     else:
-        lines = lines.withColumn("file_id", F.lit(None).cast("bigint"))
-    lines = lines.persist(StorageLevel.DISK_ONLY)
-    try:
-        raw = apply_mapping(lines.filter(F.col("raw_line").isNull()), rules)
-        append_parquet(raw, raw_path)
-        bad = lines.filter(F.col("raw_line").isNotNull()).select(*QUARANTINE_COLUMNS)
-        append_parquet(bad, quarantine_path)
-    finally:
-        lines.unpersist()
+        bad = bad.withColumn("file_id", F.lit(None).cast("bigint"))
+    append_parquet(bad.select(*QUARANTINE_COLUMNS), quarantine_path)
     return read_raw(spark, raw_path, rules)
 
 

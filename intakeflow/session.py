@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every intake job relies on: UTC timestamps, adaptive execution (runtime coalescing,
 # skew-join splitting and broadcast decisions from real sizes) and try-casts instead of errors.
@@ -56,3 +56,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the shared work folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work folder and return it read back.
+
+    Unlike ``persist``, the copy survives the loss of executors, and it cuts the lineage so later
+    jobs do not recompute the source.
+    """
+    stage = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(stage)
+    return df.sparkSession.read.schema(df.schema).parquet(stage)

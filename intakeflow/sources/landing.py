@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.functions.csvline import header_names, split_line, unquote
+from intakeflow.session import materialise
 from intakeflow.sources.tables import LANDING_PREFIX, PATIENT_LANDING_COLUMNS
 from intakeflow.sources.uploads import intake_month
 
@@ -134,23 +135,22 @@ def _split_table(seq: DataFrame, root: str) -> DataFrame:
     """One row per file split: where its lines start in the object, and the object's header facts.
 
     Everything that depends only on the object (path, partition, header) is computed here once per
-    split instead of once per line.
+    split instead of once per line.  Lines are only counted; of their text, the first of each object
+    is fetched afterwards.
     """
-    splits = seq.groupBy("_uri", "_block").agg(
-        F.min("_seq").alias("_first_seq"),
-        F.count("*").alias("_n"),
-        F.min_by("value", "_seq").alias("_first_value"),
-    )
+    counted = seq.groupBy("_uri", "_block").agg(F.min("_seq").alias("_first_seq"), F.count("*").alias("_n"))
     by_object = Window.partitionBy("_uri").orderBy("_block")
-    splits = splits.select(
+    splits = materialise(counted.select(
         "_uri",
         "_block",
         "_first_seq",
         F.coalesce(F.sum("_n").over(by_object.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.min_by("_first_value", "_block").over(Window.partitionBy("_uri")).alias("header"),
-    )
+        F.first("_first_seq").over(by_object).alias("_header_seq"),
+    ), "landing-splits")
+    heads = splits.filter(F.col("_first_seq") == F.col("_header_seq")).select("_header_seq")
+    headers = seq.join(heads, seq["_seq"] == heads["_header_seq"]).select("_header_seq", F.col("value").alias("header"))
     path = object_path(F.col("_uri"), root)
-    return splits.select(
+    return splits.join(headers, "_header_seq").select(
         "_uri", "_block", "_first_seq", "_before",
         path.alias("path"),
         intake_month(path).alias("intake_month"),
@@ -159,29 +159,26 @@ def _split_table(seq: DataFrame, root: str) -> DataFrame:
     )
 
 
-# Split tables up to this many rows (a few hundred bytes each) are broadcast to the line scan;
-# larger ones are joined by a shuffle on (file, split).
-MAX_BROADCAST_SPLITS = 20_000
-
-
 class LandingScan:
-    """One text scan of landing objects with its checkpointed split table.
+    """One text scan of landing objects, stored with a row id per line, and its split table.
 
     Rows of one file split are read in order by one task, so (row id - first row id of the split)
     plus the line count of the object's earlier splits gives a line's index in its object (0 is the
-    header).  Only one small row per split is aggregated; it is checkpointed to the shared work
-    folder, counted, and broadcast to the lines only when it is proven small.  No object is gathered
-    into one task.  The split table also answers header questions without another scan.
+    header).  The lines and their ids are written to the shared work folder first, and the split table
+    and all later reads come from there: ids would differ if the objects were scanned again with other
+    splits, as happens when executors join or leave.  The split table has one small row per split and
+    is stored too, so Spark knows its size and broadcasts it only if it is small.  No object is
+    gathered into one task.
     """
 
     def __init__(self, located: DataFrame, root: str):
-        self.seq = located.select("value", "_uri", "_block", F.monotonically_increasing_id().alias("_seq"))
-        self.splits = _split_table(self.seq, root).checkpoint(eager=True)
-        self.small = self.splits.count() <= MAX_BROADCAST_SPLITS
+        ids = F.monotonically_increasing_id().alias("_seq")
+        self.seq = materialise(located.select("value", "_uri", "_block", ids), "landing-lines")
+        self.splits = materialise(_split_table(self.seq, root), "landing-objects")
 
     def headers(self) -> DataFrame:
         """One row per object with a first line: path, intake_month, header."""
-        return self.splits.filter(F.col("_first_seq").isNotNull()).select("path", "intake_month", "header").distinct()
+        return self.splits.select("path", "intake_month", "header").distinct()
 
     def numbered(self, columns: list[str] = PATIENT_LANDING_COLUMNS) -> DataFrame:
         """path, intake_month, line_no, header, line, _width and the header position of each column."""
@@ -189,7 +186,7 @@ class LandingScan:
         splits = self.splits.select(
             "*", *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(columns)]
         )
-        joined = self.seq.join(F.broadcast(splits) if self.small else splits, ["_uri", "_block"])
+        joined = self.seq.join(splits, ["_uri", "_block"])
         return joined.select(
             "path",
             "intake_month",

@@ -116,9 +116,10 @@ def pipeline_run(spark: SparkSession, landing_root: str, raw_path: str, quaranti
 
 
 def start_upload_pipeline(spark: SparkSession, notifications_folder: str, checkpoint: str,
-                          run: Callable[[], None]) -> StreamingQuery:
+                          run: Callable[[], None], max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Run ``run`` once for every micro-batch of notifications holding a created-object record.
 
+    A backlog of notification files is taken together, up to ``max_files_per_trigger``, and causes one run.
     The notification carries no object key to the run: each run ingests whatever is new, so objects
     never announced are picked up by the next run.  A failing run fails the stream (nothing is
     swallowed) and the batch is retried from the checkpoint on restart.
@@ -129,6 +130,6 @@ def start_upload_pipeline(spark: SparkSession, notifications_folder: str, checkp
             run()
 
     return (
-        event_stream(spark, notifications_folder, NOTIFICATION_SCHEMA).writeStream.foreachBatch(on_batch)
+        event_stream(spark, notifications_folder, NOTIFICATION_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )

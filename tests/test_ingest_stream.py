@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import time
 
-from intakeflow.operators.mapping import Rule
+import pytest
+
+from intakeflow.operators.mapping import PATIENT_RULES, Rule
 from intakeflow.plans.intake import read_raw
 from intakeflow.session import new_work_dir
+from intakeflow.streaming import ingest
 from intakeflow.streaming.ingest import ingest_new_files
+from intakeflow.streaming.layers import start_clean_stream
 
 RULES = [Rule("id", "string", "id", "string"), Rule("n", "long", "n", "bigint")]
 
@@ -40,17 +44,31 @@ def test_incremental_runs(spark):
     assert spark.read.parquet(quarantine).select("raw_line").collect()[0].raw_line == '"bad'
 
 
-def test_restart_after_crash_writes_each_line_once(spark):
+@pytest.mark.parametrize("stop_after", ["nothing", "raw", "quarantine"])
+def test_restart_gives_followers_each_row_once(spark, monkeypatch, stop_after):
     root = new_work_dir(spark, "t-landing")
-    raw, quarantine, ckpt = (new_work_dir(spark, n) for n in ("t-raw", "t-q", "t-ckpt"))
-    _put(root, "intake_month=2024-01/a.csv", "id,n\na,1\nb,2\n")
+    raw, quarantine, ckpt, clean, clean_ckpt = (new_work_dir(spark, n) for n in ("t-raw", "t-q", "t-ckpt", "t-clean", "t-cc"))
+    _put(root, "intake_month=2024-01/a.csv", "id,first_name\na,Ann\nb,Bo\n\"bad\n")
+    commit = ingest.write_batch_partition
+
+    def stopping(df, path, batch_id):  # a made-up stop of the run, before or after one of its two writes
+        if stop_after == "nothing":
+            raise RuntimeError("stopped")
+        commit(df, path, batch_id)
+        if path == (raw if stop_after == "raw" else quarantine):
+            raise RuntimeError("stopped")
 
-    def crash(batch_id):
-        raise RuntimeError("stopped")  # made-up failure after the batch's files were committed
+    def follow():
+        start_clean_stream(spark, raw, clean, clean_ckpt).awaitTermination()
 
-    try:
-        ingest_new_files(spark, root, raw, quarantine, ckpt, RULES, after_batch=crash)
-    except Exception:
-        pass
-    ingest_new_files(spark, root, raw, quarantine, ckpt, RULES)
-    assert sorted((r.id, r.n) for r in read_raw(spark, raw, RULES).collect()) == [("a", 1), ("b", 2)]
+    os.makedirs(raw)
+    monkeypatch.setattr(ingest, "write_batch_partition", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        ingest_new_files(spark, root, raw, quarantine, ckpt, PATIENT_RULES)
+    follow()
+    monkeypatch.setattr(ingest, "write_batch_partition", commit)
+    ingest_new_files(spark, root, raw, quarantine, ckpt, PATIENT_RULES)
+    follow()
+    assert sorted(r.id for r in read_raw(spark, raw).collect()) == ["a", "b"]
+    assert sorted(r.id for r in spark.read.parquet(clean).collect()) == ["a", "b"]
+    assert spark.read.parquet(quarantine).count() == 1

@@ -85,3 +85,17 @@ def test_line_numbers_across_file_splits(spark, root):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.line_no, r.id) for r in rows) == [(i, str(i)) for i in range(1, 2001)]
     assert [(r.line_no, r.id, r.n) for r in small] == [(1, "77", "q")]
+
+
+def test_no_line_is_lost_when_parallelism_changes(spark, root):
+    """Files split differently between making the DataFrame and running it; every line still comes back."""
+    _land(root, {"patients/intake_month=2024-06/big.csv": "id,n\n" + "".join(f"{i},x\n" for i in range(200_000))})
+    _land(root, {f"patients/intake_month=2024-06/s{k}.csv": f"n,id\nq,{k}\n" for k in range(20)})
+    name = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(name, "2")
+        lines = read_landing_lines(spark, root, columns=["id", "n"])
+        spark.conf.set(name, "7")
+        assert lines.filter("raw_line is null").agg(F.count_distinct("path", "line_no", "id")).first()[0] == 200_020
+    finally:
+        spark.conf.unset(name)

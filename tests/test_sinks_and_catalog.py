@@ -29,6 +29,15 @@ def test_overwrite_keeps_old_rows_when_new_result_fails(spark):
     assert sinks.overwrite_parquet(_rows(spark, 4, 100), path).count() == 4
 
 
+def test_overwrite_puts_the_old_folder_back_when_the_swap_fails(spark):
+    path = new_work_dir(spark, "t-swap")
+    sinks.overwrite_parquet(_rows(spark, 10), path)
+    with pytest.raises(Exception, match="missing"):
+        sinks.replace_folder(spark, f"{path}-missing", path)
+    assert spark.read.parquet(path).count() == 10
+    assert sinks.overwrite_parquet(spark.read.parquet(path).limit(3), path).count() == 3
+
+
 def test_append_keeps_earlier_rows(spark):
     path = new_work_dir(spark, "t-append")
     sinks.append_parquet(_rows(spark, 3), path)
@@ -62,6 +71,15 @@ def test_save_table_twice_replaces(spark):
     assert sinks.save_table(_rows(spark, 5), db, "people").count() == 5
 
 
+def test_save_table_over_a_leftover_folder(spark):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    sinks.ensure_database(spark, db)
+    location = spark.catalog.getDatabase(db).locationUri
+    _rows(spark, 9).write.parquet(f"{location}/people")
+    for _ in range(2):
+        assert sinks.save_table(_rows(spark, 5), db, "people").count() == 5
+
+
 def test_read_raw_of_missing_folder_is_empty_with_schema(spark):
     df = read_raw(spark, new_work_dir(spark, "t-missing"))
     assert df.count() == 0 and df.schema.simpleString() == spark.createDataFrame([], raw_schema(PATIENT_RULES)).schema.simpleString()
