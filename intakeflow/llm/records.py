@@ -4,7 +4,7 @@ A record file is a row of frames, one per document, in ascending id order over a
 
     length of the payload         8 bytes
     masked checksum of those 8    4 bytes
-    payload: document id (8 bytes), then its token ids (4 bytes each)
+    payload: document id (8 bytes), width of a token id (1 byte), the token ids (2 or 4 bytes each)
     masked checksum of the payload  4 bytes
     line feed                     1 byte
 
@@ -23,9 +23,11 @@ import struct
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from intakeflow.llm.tokens import WORD_TOKENIZER, as_bytes, encoder, share_definition, tokenizer_file
 from intakeflow.session import new_work_dir
@@ -61,19 +63,30 @@ def read_frame(content: memoryview, offset: int) -> memoryview:
     return payload
 
 
+def read_payload(payload: memoryview) -> tuple[int | None, np.ndarray]:
+    """(document id, token ids) of a record."""
+    number, width = struct.unpack_from("<qB", payload)
+    return None if number == NO_ID else number, np.frombuffer(payload[9:], f"<u{width}").astype("<u4")
+
+
 def write_records(
     docs: DataFrame, path: str, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = END_ID
 ) -> None:
     """Write the token ids of ``docs`` below ``path``: record files in ``records``, their index in ``index``."""
     spark = docs.sparkSession
     definition = share_definition(spark, tokenizer_path)
+    width = 2 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else 4
     end = as_bytes([end_id])
 
+    def payload(number: int | None, ids: bytes) -> bytes:
+        head = struct.pack("<qB", NO_ID if number is None else number, width)
+        return head + np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
         for batch in batches:
-            ids = (NO_ID if number is None else number for number in batch.column(0).to_pylist())
-            framed = (frame(struct.pack("<q", number) + encode(text.as_py()) + end) for number, text in zip(ids, batch.column(1)))
+            rows = zip(batch.column(0).to_pylist(), batch.column(1))
+            framed = (frame(payload(number, encode(text.as_py()) + end)) for number, text in rows)
             yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
     ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -92,11 +105,11 @@ def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             content, offset, first, rows = memoryview(content.as_buffer()), 0, 0, []
             while offset < len(content):
                 payload = read_frame(content, offset)
-                length, tokens = HEAD_BYTES + len(payload) + CHECKSUM_BYTES, len(payload) // 4 - 2
-                number = struct.unpack_from("<q", payload)[0]
-                rows.append((file, offset, length, None if number == NO_ID else number, first, tokens, crc32(payload[8:])))
+                length = HEAD_BYTES + len(payload) + CHECKSUM_BYTES
+                number, ids = read_payload(payload)
+                rows.append((file, offset, length, number, first, len(ids), crc32(ids.tobytes())))
                 offset += length + 1
-                first += tokens
+                first += len(ids)
             names, kinds = zip(*(column.split() for column in INDEX.split(", ")))
             kinds = [pa.string() if kind == "string" else pa.int64() for kind in kinds]
             columns = zip(*rows) if rows else [[]] * len(names)
@@ -120,10 +133,7 @@ def read_sequences(picked: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for content, offsets in zip(batch.column(0), batch.column(1).to_pylist()):
                 content = memoryview(content.as_buffer())
-                payloads = [read_frame(content, offset) for offset in offsets]
-                numbers = [struct.unpack_from("<q", payload)[0] for payload in payloads]
-                ids = [payload[8:].cast("I").tolist() for payload in payloads]
-                numbers = [None if number == NO_ID else number for number in numbers]
+                numbers, ids = zip(*(read_payload(read_frame(content, offset)) for offset in offsets))
                 yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
 
     files = picked.sparkSession.read.format("binaryFile").load(f"{path}/records").select(F.col("path").alias("file"), "content")
