@@ -10,8 +10,8 @@ whose words also start somewhere in a document with a smaller id is removed.
 * Extension: the windows around each hit, and around the blocks that were hit, are compared with each
   other at full window length.  Overlapping repeated windows add up to maximal exact repeats.
 
-Both look-ups deal hashes into buckets, packed by column and bucket, so a word costs about ten shuffled
-bytes.  A bucket's task holds its distinct reference hashes and streams the probes past them; only the
+Both look-ups deal hashes into buckets, packed by column and bucket, so a word costs less than ten shuffled
+bytes, and hits return in the same way to the partition of texts that they came from.  A bucket's task holds its distinct reference hashes and streams the probes past them; only the
 smallest document of each hash is kept, so a passage in very many documents never makes pairs.
 
 Windows count in the input as it stands, not in what is left of it.  Null texts have no words.  Rows
@@ -26,6 +26,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ WINDOW_WORDS = 50
 WORDS_AT_ONCE = 1 << 20
 PROBE_BITS = 32  # besides the bucket; a chance match is found out when windows are compared
 REFERENCE, PROBE = 0, 1
-PACKED = "bucket int, kind int, size int, columns array<binary>"
+PACKED = "bucket int, kind int, origin int, size int, columns array<binary>"
+FOUND = "origin int, size int, columns array<binary>"
 LAST_ID = (1 << 63) - 1
 PLACES = "id long, places array<int>"
 
@@ -64,10 +66,11 @@ def bucket_rows(kind: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarr
         [
             pa.array(bucket[order[starts]].astype(np.int32)),
             pa.array(np.full(len(parts), kind, np.int32)),
+            pa.array(np.full(len(parts), TaskContext.get().partitionId(), np.int32)),
             pa.array([len(part) for part in parts], pa.int32()),
             pa.array([[pack(column[part]) for column in (hashes, ids, places)] for part in parts], pa.list_(pa.binary())),
         ],
-        ["bucket", "kind", "size", "columns"],
+        ["bucket", "kind", "origin", "size", "columns"],
     )
 
 
@@ -101,17 +104,17 @@ def windows_of(words: np.ndarray, ids: np.ndarray, starts: np.ndarray, size: int
 
 
 class References:
-    """The smallest document of every reference hash in one bucket, with its places there."""
+    """The smallest document of every reference hash in one bucket, with its places there and its origin."""
 
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        hashes, ids, places = map(np.concatenate, zip(*parts))
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        hashes, ids, places, origins = map(np.concatenate, zip(*parts))
         order = np.lexsort((places, ids, hashes))
-        hashes, ids, places = hashes[order], ids[order], places[order]
+        hashes, ids, places, origins = hashes[order], ids[order], places[order], origins[order]
         first = run_starts(hashes)
         self.hashes, self.smallest = hashes[first], ids[first]
         run = np.repeat(np.arange(len(first)), np.diff(first, append=len(hashes)))
         keep = ids == self.smallest[run]
-        self.run, self.ids, self.places = run[keep], ids[keep], places[keep]
+        self.run, self.ids, self.places, self.origins = run[keep], ids[keep], places[keep], origins[keep]
         self.hit = np.zeros(len(first), bool)
 
     def seen_before(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -122,11 +125,33 @@ class References:
         return seen
 
 
-def place_rows(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its places; equal ids are neighbours."""
-    starts = run_starts(ids)
-    lists = pa.ListArray.from_arrays(pa.array([*starts, len(ids)], pa.int32()), pa.array(places.astype(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[starts]), lists], ["id", "places"])
+def found_row(origin: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Hits on their way back to the task that their documents came from."""
+    columns = pa.array([[pack(ids), pack(places)]], pa.list_(pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array([origin], pa.int32()), pa.array([len(ids)], pa.int32()), columns], ["origin", "size", "columns"])
+
+
+def place_rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row per document with all its places."""
+    ids, places = map(np.concatenate, zip(*parts))
+    order = np.argsort(ids, kind="stable")
+    starts = run_starts(ids[order])
+    lists = pa.ListArray.from_arrays(pa.array([*starts, len(ids)], pa.int32()), pa.array(places[order].astype(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[order][starts]), lists], ["id", "places"])
+
+
+def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collect the hits of each origin into one row per document."""
+    current, parts = None, []
+    for batch in batches:
+        for origin, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
+            if parts and origin != current:
+                yield place_rows(parts)
+                parts = []
+            current = origin
+            parts.append((unpack(columns[0], size, np.int64), unpack(columns[1], size, np.uint32)))
+    if parts:
+        yield place_rows(parts)
 
 
 def look_up(packed: DataFrame, with_references: bool) -> DataFrame:
@@ -135,33 +160,33 @@ def look_up(packed: DataFrame, with_references: bool) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, parts, known = None, [], None
         for batch in batches:
-            for number, kind, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
+            for number, kind, origin, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
                 if number != bucket:
                     if known and with_references:
-                        yield from known_hits(known)
+                        yield from reference_hits(known)
                     bucket, parts, known = number, [], None
                 hashes, ids, places = (unpack(c, size, k) for c, k in zip(columns, (np.uint64, np.int64, np.uint32)))
                 if kind == REFERENCE:
-                    parts.append((hashes, ids, places))
+                    parts.append((hashes, ids, places, np.full(size, origin)))
                     continue
                 if parts:
                     known, parts = References(parts), []
                 if known:
                     seen = known.seen_before(hashes, ids)
                     if seen.any():
-                        yield place_rows(ids[seen], places[seen])
+                        yield found_row(origin, ids[seen], places[seen])
         if known and with_references:
-            yield from known_hits(known)
+            yield from reference_hits(known)
 
-    def known_hits(known: References) -> Iterator[pa.RecordBatch]:
+    def reference_hits(known: References) -> Iterator[pa.RecordBatch]:
         hit = known.hit[known.run]
-        if hit.any():
-            order = np.argsort(known.ids[hit], kind="stable")
-            yield place_rows(known.ids[hit][order], known.places[hit][order])
+        for origin in np.unique(known.origins[hit]):
+            own = hit & (known.origins == origin)
+            yield found_row(int(origin), known.ids[own], known.places[own])
 
-    dealt = packed.repartition("bucket").sortWithinPartitions("bucket", "kind")
-    found = dealt.mapInArrow(rows, PLACES)
-    return found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = packed.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(rows, FOUND)
+    placed = found.repartition("origin").sortWithinPartitions("origin").mapInArrow(by_document, PLACES)
+    return placed.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
