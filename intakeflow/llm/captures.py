@@ -6,7 +6,7 @@ goes the other way: records are joined through those identifiers into one nested
 revisit finds its payload through the record that it refers to.
 
 Archives are written by Spark's text writer with the records' own separator, so its commit protocol covers
-lost executors.  Readers take an archive file at a time, plain or gzipped, and follow the records' lengths;
+lost executors; each file is gzipped as a whole.  Readers take an archive file at a time, plain or gzipped, and follow the records' lengths;
 payloads may hold anything, also text that looks like a record.
 
 Null payloads are empty, null addresses become ``urn:page``.  Equal rows give equal records, and a capture
@@ -119,7 +119,7 @@ def write_archives(
         F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")),
     )
     records = rows.select(F.explode(F.array(request, response, metadata)).alias("record"))
-    records.write.option("lineSep", SEPARATOR).text(path)
+    records.write.option("lineSep", SEPARATOR).option("compression", "gzip").text(path)
 
 
 def parse_archive(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
