@@ -5,7 +5,8 @@ number of rows of an embedding table.  The mean of those rows goes through a lin
 language.  Table and layer are trained together by stochastic gradient descent in numpy.
 
 The training set is a sample of at most ``ROWS_PER_LANGUAGE`` labelled texts for each of the ``LANGUAGES``
-most frequent languages, reduced to their hashed runs where they are stored, so the size of what reaches the driver is fixed.  A part of it is held
+most frequent languages, reduced to their hashed runs where they are stored.  A text reaches the driver as ``BUCKETS`` half-precision
+numbers (8 KB) whatever its length, so the size of the training set is bounded.  A part of it is held
 back to calibrate: scores are divided by the temperature under which they fit the held-back labels best,
 and a prediction is marked as rejected when it scores below the level that keeps the held-back errors
 among the accepted to ``ERROR_RATE``.
@@ -74,18 +75,19 @@ class LanguageModel:
     temperature: float = 1.0
     accepted_from: float = 0.0
 
+    def evidence(self, shares: np.ndarray) -> np.ndarray:
+        return shares.astype(float) @ self.table @ self.layer
+
     def scores(self, shares: np.ndarray) -> np.ndarray:
-        return softmax(shares @ self.table @ self.layer / self.temperature)
+        return softmax(self.evidence(shares) / self.temperature)
 
-    def calibrate(self, shares: np.ndarray, labels: np.ndarray) -> None:
-        """Set the temperature and the level of rejection from held-back texts."""
-        if not len(labels):
-            return
+    def calibrate(self, evidence: np.ndarray, labels: np.ndarray) -> None:
+        """Set the temperature and the level of rejection from the evidence of held-back texts."""
         fits = {}
-        for self.temperature in np.geomspace(0.5, 10, 31):
-            fits[self.temperature] = -np.log(self.scores(shares)[np.arange(len(labels)), labels] + 1e-12).mean()
+        for temperature in np.geomspace(0.5, 10, 31):
+            fits[temperature] = -np.log(softmax(evidence / temperature)[np.arange(len(labels)), labels] + 1e-12).mean()
         self.temperature = min(fits, key=fits.get)
-        scores = self.scores(shares)
+        scores = softmax(evidence / self.temperature)
         order = np.argsort(-scores.max(axis=1), kind="stable")
         errors = np.cumsum(scores.argmax(axis=1)[order] != labels[order]) / np.arange(1, len(order) + 1)
         good = np.flatnonzero(errors <= ERROR_RATE)
@@ -101,27 +103,29 @@ def fit(shares: np.ndarray, labels: list[str], seed: int = 0) -> LanguageModel:
         languages, random.normal(0, 1, (BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, len(languages)))
     )
     held_back = np.arange(len(labels)) % 5 == 4
-    rows = np.flatnonzero(~held_back)
+    rows, others = np.flatnonzero(~held_back), np.flatnonzero(held_back)
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for batch in np.array_split(random.permutation(rows), max(len(rows) // BATCH, 1)):
-            inputs = shares[batch]
+            inputs = shares[batch].astype(float)
             hidden = inputs @ model.table
             error = softmax(hidden @ model.layer)
             error[np.arange(len(batch)), numbers[batch]] -= 1
             back = error @ model.layer.T
             model.layer -= rate * hidden.T @ error
             model.table -= rate * inputs.T @ back
-    model.calibrate(shares[held_back], numbers[held_back])
+    if len(others):
+        evidence = [model.evidence(shares[batch]) for batch in np.array_split(others, len(others) // BATCH + 1)]
+        model.calibrate(np.concatenate(evidence), numbers[others])
     return model
 
 
 def labelled_sample(docs: DataFrame, id_column: str, text_column: str, label_column: str) -> DataFrame:
     """(label, shares): up to ``ROWS_PER_LANGUAGE`` labelled texts of each language, at random but repeatable."""
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def shares_of(texts: pd.Series) -> pd.Series:
-        return texts.map(subwords)
+        return texts.map(lambda text: subwords(text).astype(np.float16).tobytes())
 
     order = F.xxhash64(id_column, text_column)
     labelled = docs.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
@@ -140,10 +144,10 @@ def train_language_model(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang"
 ) -> LanguageModel:
     """Train on a bounded sample of the labelled rows of ``docs``."""
-    rows = labelled_sample(docs, id_column, text_column, label_column).toPandas()
-    if rows.empty:
+    rows = labelled_sample(docs, id_column, text_column, label_column).collect()
+    if not rows:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros((1, 1)))
-    return fit(np.stack(rows["shares"]).astype(float), rows["label"].tolist())
+    return fit(np.stack([np.frombuffer(row.shares, np.float16) for row in rows]), [row.label for row in rows])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
