@@ -40,6 +40,12 @@ def rules_from_table(mapping_rules: DataFrame, mapping_name: str = PATIENT_MAPPI
     return [Rule(r.source_column, r.source_type, r.target_column, r.target_type) for r in rows]
 
 
+def keep_new_columns(rules: list[Rule], columns: list[str]) -> list[Rule]:
+    """``rules``, then a text column for each of ``columns`` that no rule reads or fills, ignoring case."""
+    known = {name.lower() for rule in rules for name in (rule.source, rule.target)}
+    return rules + [Rule(c, "string", c, "string") for c in columns if c.lower() not in known]
+
+
 def mapping_exprs(columns: list[str], rules: list[Rule]) -> list[F.Column]:
     """One expression per rule: the source column found ignoring case, converted to the target type.
 

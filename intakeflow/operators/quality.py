@@ -204,15 +204,15 @@ def rewritten_paths(files: DataFrame) -> DataFrame:
 
 
 def layer_reconcile(current: DataFrame, lines: DataFrame, raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Per current object: lines landed, malformed, raw rows and clean rows, each traced by file_id."""
-    landed = lines.groupBy("file_id").agg(
+    """Per current object: lines landed, malformed, raw rows and clean rows, each traced by its object's path."""
+    landed = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"), F.count("raw_line").alias("malformed")
     )
-    raw_n = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_n = clean.groupBy("file_id").agg(F.count(F.lit(1)).alias("clean_rows"))
+    raw_n = raw.groupBy("path").agg(F.count(F.lit(1)).alias("raw_rows"))
+    clean_n = clean.groupBy("path").agg(F.count(F.lit(1)).alias("clean_rows"))
     out = current.select("file_id", "path")
     for part in (landed, raw_n, clean_n):
-        out = out.join(part, "file_id", "left")
+        out = out.join(part, "path", "left")
     return out.select(
         "file_id", "path",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "malformed", "raw_rows", "clean_rows")],

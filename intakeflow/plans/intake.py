@@ -18,13 +18,14 @@ from intakeflow.functions.numbers import normalise_type
 from intakeflow.operators.audit import distinct_value_count
 from intakeflow.operators.catalog import crawl, register_table, table_lines
 from intakeflow.operators.cleanse import cleanse_people
-from intakeflow.operators.mapping import PATIENT_RULES, Rule, apply_mapping
+from intakeflow.operators.mapping import PATIENT_RULES, Rule, apply_mapping, keep_new_columns
 from intakeflow.operators.sinks import append_parquet, publish_formats, read_format, save_table
 from intakeflow.session import materialise
 from intakeflow.sources.landing import attach_file_ids
 from intakeflow.sources.tables import LANDING_PREFIX
 
 CRAWL_SCHEMA = "column_name string, position int, data_type string, is_partition boolean"
+SOURCE_OBJECT = "path"
 QUARANTINE_COLUMNS = ["file_id", "path", "line_no", "raw_line"]
 
 
@@ -41,44 +42,65 @@ def raw_schema(rules: list[Rule]) -> str:
     return ", ".join(f"`{r.target}` {normalise_type(r.target_type)}" for r in rules)
 
 
-def read_raw(spark: SparkSession, path: str, rules: list[Rule] = PATIENT_RULES) -> DataFrame:
-    """The raw layer read by its own path, with the mapping's columns (empty when nothing was written)."""
-    cols = [r.target for r in rules]
+def read_raw(spark: SparkSession, path: str, rules: list[Rule] = PATIENT_RULES, trace: bool = False) -> DataFrame:
+    """The raw layer read by its own path, with the mapping's columns (empty when nothing was written).
+
+    Columns that older files lack are NULL there.  ``trace`` adds the source object of each row, ``SOURCE_OBJECT``,
+    in front; it is NULL for rows that were written without it.
+    """
+    schema = f"{SOURCE_OBJECT} string, {raw_schema(rules)}" if trace else raw_schema(rules)
+    lead = [SOURCE_OBJECT] if trace else []
     try:
-        return spark.read.parquet(path).select(*cols)
+        return spark.read.schema(schema).parquet(path).select(*lead, *[r.target for r in rules])
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], raw_schema(rules))
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
         raise
 
 
 def convert_to_raw(spark: SparkSession, table: str, rules: list[Rule], raw_path: str, quarantine_path: str,
-                   current: DataFrame | None = None) -> DataFrame:
+                   current: DataFrame | None = None, trace: bool = False) -> DataFrame:
     """Convert the landing table's lines into typed raw rows and append them to ``raw_path``.
 
     Lines are read through the catalog table and mapped by ``rules``; malformed lines go to
-    ``quarantine_path`` (file_id, path, line_no, raw_line) and never fail the run.  Returns the rows
-    appended by this run.
+    ``quarantine_path`` (file_id, path, line_no, raw_line) and never fail the run.  ``trace`` stores the
+    source object with each raw row.  Returns all rows of ``raw_path``.
     """
+    lead = [SOURCE_OBJECT] if trace else []
     lines = materialise(table_lines(spark, table), "parsed-lines")
-    append_parquet(apply_mapping(lines.filter(F.col("raw_line").isNull()), rules), raw_path)
+    append_parquet(apply_mapping(lines.filter(F.col("raw_line").isNull()), rules, keep=lead), raw_path)
     bad = lines.filter(F.col("raw_line").isNotNull())
     if current is not None:
         bad = attach_file_ids(bad, current)
     else:
         bad = bad.withColumn("file_id", F.lit(None).cast("bigint"))
     append_parquet(bad.select(*QUARANTINE_COLUMNS), quarantine_path)
-    return read_raw(spark, raw_path, rules)
+    return read_raw(spark, raw_path, rules, trace)
+
+
+def convert_keeping_new_columns(spark: SparkSession, table: str, rules: list[Rule], raw_path: str,
+                                quarantine_path: str, current: DataFrame | None = None) -> DataFrame:
+    """Convert like ``convert_to_raw``, and keep every landing column that the rules do not know, as text.
+
+    The raw layer only widens: rows from before a column appeared have NULL there, and columns that
+    landing objects no longer have stay.  Returns all rows of ``raw_path`` with all columns it ever had.
+    """
+    landing = [c.name for c in spark.catalog.listColumns(table) if not c.isPartition]
+    convert_to_raw(spark, table, keep_new_columns(rules, landing), raw_path, quarantine_path, current)
+    rows = spark.read.option("mergeSchema", "true").parquet(raw_path)
+    mapped = [r.target for r in rules]
+    return rows.select(*mapped, *[c for c in rows.columns if c not in mapped])
 
 
 def cleanse_and_publish(spark: SparkSession, raw_path: str, clean_root: str, formats: list[str],
-                        rules: list[Rule] = PATIENT_RULES) -> DataFrame:
+                        rules: list[Rule] = PATIENT_RULES, trace: bool = False) -> DataFrame:
     """Rebuild the clean layer from all of raw and publish it as every format under ``clean_root``.
 
     Always a full refresh: raw is read whole, the result is evaluated once and each
-    ``<clean_root>/<format>`` is replaced.  Returns the published rows with their format.
+    ``<clean_root>/<format>`` is replaced.  ``trace`` carries the source object stored with the raw rows.
+    Returns the published rows with their format.
     """
-    clean = cleanse_people(read_raw(spark, raw_path, rules))
+    clean = cleanse_people(read_raw(spark, raw_path, rules, trace), keep=[SOURCE_OBJECT] if trace else [])
     return publish_formats(clean, clean_root, formats)
 
 

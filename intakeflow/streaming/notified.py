@@ -1,9 +1,10 @@
 """Notification-driven ingest: read exactly the objects that new notifications name.
 
 Each micro-batch of notifications is flattened and its created-object records are matched to the
-upload inventory on (object_key = path, etag).  Only the matched objects are read (by path, without
-listing the landing folder), converted and committed to the raw folder in the batch's own partition.
-Records that name no upload are written to a report folder; removal records delete nothing.  An
+inventory of the uploads landed so far, on (object_key = path, etag).  An object is read (by path,
+without listing the landing folder) only if its path still holds the named upload; its rows are committed
+to the raw folder in the batch's own partition.  Records that name no landed upload, or one that has been
+overwritten since, are written to a report folder with the reason; removal records delete nothing.  An
 upload announced several times, in one batch or across batches, is converted once: the paths and
 etags already ingested are kept in a small table next to the raw folder and skipped.
 """
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from intakeflow.operators import arrivals
 from intakeflow.operators.mapping import Rule, apply_mapping
 from intakeflow.sources.landing import read_objects
+from intakeflow.sources.uploads import upload_inventory
 from intakeflow.streaming.events import NOTIFICATION_SCHEMA, event_stream
 from intakeflow.streaming.ingest import source_columns, write_batch_partition
 
@@ -38,9 +40,12 @@ def ingest_notified(batch: DataFrame, batch_id: int, inventory: DataFrame, root:
     seen = _seen(spark, seen_path).filter(F.col("ingest_batch") < batch_id).select("path", "etag")
     named = named.join(seen, ["path", "etag"], "left_anti").persist(StorageLevel.DISK_ONLY)
     try:
-        uploads = named.join(inventory.select("path", "etag"), ["path", "etag"])
-        unmatched = named.join(inventory.select("path", "etag"), ["path", "etag"], "left_anti")
-        write_batch_partition(unmatched, unmatched_path, batch_id)
+        landed = upload_inventory(inventory).groupBy("path", "etag").agg(F.max("is_current").alias("is_current"))
+        matched = named.join(landed, ["path", "etag"], "left")
+        uploads = matched.filter("is_current").select("path", "etag")
+        reason = F.when(F.col("is_current").isNull(), "no such upload").otherwise("overwritten")
+        unread = matched.filter(~F.coalesce("is_current", F.lit(False))).select("path", "etag", reason.alias("reason"))
+        write_batch_partition(unread, unmatched_path, batch_id)
         # the object paths of one notification batch are few; the reader needs them as a list
         paths = [r.path for r in uploads.select("path").distinct().collect()]
         lines = read_objects(spark, root, paths, source_columns(rules))
@@ -53,11 +58,13 @@ def ingest_notified(batch: DataFrame, batch_id: int, inventory: DataFrame, root:
 
 def start_notified_ingest(spark: SparkSession, notifications_folder: str, inventory: DataFrame, root: str,
                           rules: list[Rule], raw_path: str, unmatched_path: str, seen_path: str,
-                          checkpoint: str) -> StreamingQuery:
+                          checkpoint: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Ingest what the notifications name, ``max_files_per_trigger`` notification files at a time."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
         ingest_notified(batch, batch_id, inventory, root, rules, raw_path, unmatched_path, seen_path)
 
     return (
-        event_stream(spark, notifications_folder, NOTIFICATION_SCHEMA).writeStream.foreachBatch(run)
+        event_stream(spark, notifications_folder, NOTIFICATION_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(run)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
