@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intakeflow.functions.text import patient_key
+from intakeflow.sources.tables import PATIENT_RAW_COLUMNS
 
 PLACEHOLDER_SSN = "000-00-0000"
 KEY_TAG = "k"
 
 
-def identifier_nodes(raw: DataFrame) -> DataFrame:
-    """Per row, the array of its identifier nodes ('<tag>:<value>'); rows without any are dropped."""
+def known_ssn() -> F.Column:
+    """The social security number, NULL where it is the placeholder."""
+    return F.when(F.col("social_sec_num") != PLACEHOLDER_SSN, F.col("social_sec_num"))
+
+
+def identifier_nodes(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Per row, the array of its identifier nodes ('<tag>:<value>'); rows without any are dropped.
+
+    ``keep`` names columns to carry along.
+    """
     key = patient_key("id")
-    ssn = F.when(F.col("social_sec_num") != PLACEHOLDER_SSN, F.col("social_sec_num"))
+    ssn = known_ssn()
     tagged = [
         F.when(key.isNotNull(), F.concat(F.lit(f"{KEY_TAG}:"), key)),
         F.when(ssn.isNotNull(), F.concat(F.lit("s:"), ssn)),
@@ -30,7 +39,7 @@ def identifier_nodes(raw: DataFrame) -> DataFrame:
         F.when(F.col("passport").isNotNull(), F.concat(F.lit("p:"), F.col("passport"))),
     ]
     nodes = F.filter(F.array(*tagged), lambda x: x.isNotNull())
-    return raw.select(nodes.alias("nodes")).filter(F.size("nodes") > 0)
+    return raw.select(nodes.alias("nodes"), *keep).filter(F.size("nodes") > 0)
 
 
 def star_edges(rows: DataFrame) -> DataFrame:
@@ -96,17 +105,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def identity_clusters(raw: DataFrame) -> DataFrame:
-    """Per patient key: cluster_id (smallest key in its cluster) and cluster_keys (distinct keys)."""
-    rows = identifier_nodes(raw)
-    stars = connected_components(star_edges(rows))
+def labelled_keys(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """(id, label) per patient key, with the smallest node of its component as label."""
     key_nodes = (
         rows.select(F.explode("nodes").alias("node"))
         .filter(F.col("node").startswith(f"{KEY_TAG}:"))
         .distinct()
     )
-    keys = key_nodes.join(stars, key_nodes.node == stars.hi, "left").select(
+    return key_nodes.join(stars, key_nodes.node == stars.hi, "left").select(
         F.substring("node", len(KEY_TAG) + 2, 1 << 30).alias("id"), F.coalesce("lo", "node").alias("label")
     )
-    per_cluster = keys.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_keys"))
-    return keys.join(per_cluster, "label").select("id", "cluster_id", "cluster_keys")
+
+
+def cluster_sizes(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_keys"))
+
+
+def identity_clusters(raw: DataFrame) -> DataFrame:
+    """Per patient key: cluster_id (smallest key in its cluster) and cluster_keys (distinct keys)."""
+    rows = identifier_nodes(raw)
+    keys = labelled_keys(rows, connected_components(star_edges(rows)))
+    return keys.join(cluster_sizes(keys), "label").select("id", "cluster_id", "cluster_keys")
+
+
+def golden_records(raw: DataFrame) -> DataFrame:
+    """One record per identity cluster that has a key: in each column the last value that is not NULL.
+
+    ``raw`` holds converted lines with file_id and line_no, which give their order.  Lines are first
+    reduced per identifier and only then per cluster, so a hot key or cluster stays spread over tasks.
+    """
+    values = [c for c in PATIENT_RAW_COLUMNS if c != "id"]
+    rows = identifier_nodes(raw, ["file_id", "line_no", *values])
+    stars = connected_components(star_edges(rows))
+
+    def last_known(column: str) -> F.Column:
+        value = known_ssn() if column == "social_sec_num" else F.col(column)
+        return F.max(F.when(value.isNotNull(), F.struct("file_id", "line_no", value.alias("value")))).alias(column)
+
+    per_node = rows.groupBy(F.col("nodes")[0].alias("node")).agg(
+        F.count(F.lit(1)).alias("lines"), *map(last_known, values)
+    )
+    per_cluster = (
+        per_node.join(stars, per_node.node == stars.hi, "left")
+        .groupBy(F.coalesce("lo", "node").alias("label"))
+        .agg(F.sum("lines").alias("lines"), *[F.max(c).alias(c) for c in values])
+    )
+    return per_cluster.join(cluster_sizes(labelled_keys(rows, stars)), "label").select(
+        "cluster_id", "cluster_keys", "lines", *[F.col(f"{c}.value").alias(c) for c in values]
+    )

@@ -165,6 +165,18 @@ def assign_to_latest(anchors: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def first_at_or_after(anchors: DataFrame, items: DataFrame) -> DataFrame:
+    """(id, ts) of each item with the time of the first anchor at or after it; items without one are dropped.
+
+    The same search as ``assign_to_latest``, with time running backwards.
+    """
+    backwards = F.timestamp_micros(-F.unix_micros("ts")).alias("ts")
+    found = assign_to_latest(anchors.select("id", backwards), items.select("id", backwards))
+    return found.filter(F.col("anchor_ts").isNotNull()).select(
+        F.col("item_id").alias("id"), F.timestamp_micros(-F.unix_micros("anchor_ts")).alias("ts")
+    )
+
+
 def handoff_latency(events: DataFrame) -> DataFrame:
     """For each successful crawl, the first transform-job event after it and before the next crawl."""
     matched = match_rules(events, {"crawl_succeeded": ROUTING_RULES["crawl_succeeded"]})

@@ -65,6 +65,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a Parquet folder, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def delta_available(spark: SparkSession) -> bool:
     """True when the Delta data source can be resolved in this session."""
     probe = new_work_dir(spark, "delta-probe")

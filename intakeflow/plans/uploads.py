@@ -15,7 +15,14 @@ from intakeflow.operators.mapping import apply_mapping, rules_from_table
 from intakeflow.plans.intake_sql import CLEAN_SELECT, RAW_COLUMNS_SQL, key_sql, raw_cte, strip_sql, tidy_sql
 from intakeflow.session import new_work_dir
 from intakeflow.sources.tables import PATIENT_RAW_COLUMNS, read_table
-from intakeflow.sources.uploads import current_uploads, intake_tables, parseable, upload_inventory, upload_lines
+from intakeflow.sources.uploads import (
+    current_uploads,
+    intake_tables,
+    parseable,
+    upload_inventory,
+    upload_lines,
+    upload_ranges,
+)
 from intakeflow.functions.text import strip_non_ascii, trim_to_null
 
 NAME_COLUMNS = ["first_name", "surname", "maiden_name"]
@@ -83,10 +90,16 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.identity_clusters(raw_rows(spark, folder, trace=False))
 
 
-def patient_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every upload (rewrites included) into the keyed table of current patients."""
-    keyed, _ = history.keyed_lines(raw_rows(spark, folder, which="all"))
-    return history.merge_current(None, keyed)
+def patient_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """The stored table of current patients after merging every upload, rewrites included.
+
+    Uploads are merged in ``batches`` ranges of upload id; lines without a key are kept beside the table.
+    """
+    lines = raw_rows(spark, folder, which="all")
+    store = new_work_dir(spark, "patients")
+    for in_batch in upload_ranges(read_table(spark, folder, "landing_files"), batches):
+        current = history.merge_into_table(lines.filter(in_batch), f"{store}/current", f"{store}/keyless")
+    return current
 
 
 def patient_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,26 +111,15 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
 def history_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """The versioned history kept as a stored table and extended one upload batch at a time.
 
-    The upload log is cut into ``batches`` contiguous ranges of upload id (cut points from an
-    approximate percentile, so only a few numbers reach the driver).  The first range builds the
-    history; every later range is merged into the stored table: versions continue per key and each
-    current version is closed by its key's first new one.  Every merged table is written to its own
-    folder below the shared work folder and read back, so lineage stays one batch long.  The result
-    equals building the history over the whole log at once.
+    The first range builds the history; every later range is merged into the stored table: versions
+    continue per key and each current version is closed by its key's first new one.  Every merged table
+    is written to its own folder below the shared work folder and read back, so lineage stays one batch
+    long.  The result equals building the history over the whole log at once.
     """
-    files = read_table(spark, folder, "landing_files")
-    fractions = [k / batches for k in range(1, batches)]
-    cuts = files.agg(F.percentile_approx("file_id", fractions, 10_000).alias("c")).first().c if fractions else []
-    bounds = [None, *sorted(set(cuts or [])), None]
     keyed, _ = history.keyed_lines(raw_rows(spark, folder, which="all"))
     store = new_work_dir(spark, "history")
     stored = None
-    for k, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        in_batch = F.lit(True)
-        if lo is not None:
-            in_batch &= F.col("file_id") > lo
-        if hi is not None:
-            in_batch &= F.col("file_id") <= hi
+    for k, in_batch in enumerate(upload_ranges(read_table(spark, folder, "landing_files"), batches)):
         batch = keyed.filter(in_batch)
         merged = history.build_history(batch) if stored is None else history.merge_history(stored, batch)
         merged.write.mode("errorifexists").parquet(f"{store}/batch={k}")

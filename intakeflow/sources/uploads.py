@@ -48,6 +48,39 @@ def current_uploads(files: DataFrame) -> DataFrame:
     return upload_inventory(files).filter("is_current")
 
 
+def nth_upload_id(files: DataFrame, n: int) -> int:
+    """The file_id of the n-th upload (counted from 1) in file_id order.
+
+    Found 16 bits at a time: each pass counts the uploads per value of the next bits, so at most
+    65,536 counts reach the driver, however many uploads there are.
+    """
+    left, found = files.select("file_id"), 0
+    for shift in (48, 32, 16, 0):
+        prefix = F.shiftright("file_id", shift)
+        for value, uploads in sorted(map(tuple, left.groupBy(prefix).count().collect())):
+            if n <= uploads:
+                break
+            n -= uploads
+        found = value
+        left = left.filter(prefix == found)
+    return found
+
+
+def upload_ranges(files: DataFrame, batches: int) -> list[F.Column]:
+    """Conditions that cut the upload log into contiguous ranges of file_id, in order.
+
+    Cut points come from an approximate percentile, so only a few numbers reach the driver.
+    """
+    fractions = [k / batches for k in range(1, batches)]
+    cuts = files.agg(F.percentile_approx("file_id", fractions, 10_000).alias("c")).first().c if fractions else []
+    bounds = [None, *sorted(set(cuts or [])), None]
+    ranges = []
+    for low, high in zip(bounds, bounds[1:]):
+        inside = F.lit(True) if low is None else F.col("file_id") > low
+        ranges.append(inside if high is None else inside & (F.col("file_id") <= high))
+    return ranges
+
+
 def upload_lines(
     files: DataFrame,
     records: DataFrame,
