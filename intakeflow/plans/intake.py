@@ -22,10 +22,11 @@ from intakeflow.operators.mapping import PATIENT_RULES, Rule, apply_mapping, kee
 from intakeflow.operators.sinks import append_parquet, publish_formats, read_format, save_table
 from intakeflow.session import materialise
 from intakeflow.sources.landing import attach_file_ids
-from intakeflow.sources.tables import LANDING_PREFIX
+from intakeflow.sources.tables import CLEAN_COLUMNS, LANDING_PREFIX
 
 CRAWL_SCHEMA = "column_name string, position int, data_type string, is_partition boolean"
-SOURCE_OBJECT = "path"
+# Where a row came from: the landing object, its upload and the line.
+SOURCE_LINE = {"path": "string", "file_id": "bigint", "line_no": "int"}
 QUARANTINE_COLUMNS = ["file_id", "path", "line_no", "raw_line"]
 
 
@@ -45,11 +46,11 @@ def raw_schema(rules: list[Rule]) -> str:
 def read_raw(spark: SparkSession, path: str, rules: list[Rule] = PATIENT_RULES, trace: bool = False) -> DataFrame:
     """The raw layer read by its own path, with the mapping's columns (empty when nothing was written).
 
-    Columns that older files lack are NULL there.  ``trace`` adds the source object of each row, ``SOURCE_OBJECT``,
+    Columns that older files lack are NULL there.  ``trace`` adds the source of each row, ``SOURCE_LINE``,
     in front; it is NULL for rows that were written without it.
     """
-    schema = f"{SOURCE_OBJECT} string, {raw_schema(rules)}" if trace else raw_schema(rules)
-    lead = [SOURCE_OBJECT] if trace else []
+    lead = list(SOURCE_LINE) if trace else []
+    schema = ", ".join([*[f"{c} {SOURCE_LINE[c]}" for c in lead], raw_schema(rules)])
     try:
         return spark.read.schema(schema).parquet(path).select(*lead, *[r.target for r in rules])
     except AnalysisException as err:
@@ -64,16 +65,18 @@ def convert_to_raw(spark: SparkSession, table: str, rules: list[Rule], raw_path:
 
     Lines are read through the catalog table and mapped by ``rules``; malformed lines go to
     ``quarantine_path`` (file_id, path, line_no, raw_line) and never fail the run.  ``trace`` stores the
-    source object with each raw row.  Returns all rows of ``raw_path``.
+    source with each raw row: object, upload (from ``current``) and line.  Returns all rows of ``raw_path``.
     """
-    lead = [SOURCE_OBJECT] if trace else []
+
+    def with_upload(rows: DataFrame) -> DataFrame:
+        if current is None:
+            return rows.withColumn("file_id", F.lit(None).cast("bigint"))
+        return attach_file_ids(rows, current)
+
     lines = materialise(table_lines(spark, table), "parsed-lines")
-    append_parquet(apply_mapping(lines.filter(F.col("raw_line").isNull()), rules, keep=lead), raw_path)
-    bad = lines.filter(F.col("raw_line").isNotNull())
-    if current is not None:
-        bad = attach_file_ids(bad, current)
-    else:
-        bad = bad.withColumn("file_id", F.lit(None).cast("bigint"))
+    good, bad = lines.filter(F.col("raw_line").isNull()), with_upload(lines.filter(F.col("raw_line").isNotNull()))
+    raw = apply_mapping(with_upload(good), rules, keep=list(SOURCE_LINE)) if trace else apply_mapping(good, rules)
+    append_parquet(raw, raw_path)
     append_parquet(bad.select(*QUARANTINE_COLUMNS), quarantine_path)
     return read_raw(spark, raw_path, rules, trace)
 
@@ -97,13 +100,21 @@ def cleanse_and_publish(spark: SparkSession, raw_path: str, clean_root: str, for
     """Rebuild the clean layer from all of raw and publish it as every format under ``clean_root``.
 
     Always a full refresh: raw is read whole, the result is evaluated once and each
-    ``<clean_root>/<format>`` is replaced.  ``trace`` carries the source object stored with the raw rows.
+    ``<clean_root>/<format>`` is replaced.  ``trace`` carries the source stored with the raw rows.
     Returns the published rows with their format.
     """
-    clean = cleanse_people(read_raw(spark, raw_path, rules, trace), keep=[SOURCE_OBJECT] if trace else [])
+    clean = cleanse_people(read_raw(spark, raw_path, rules, trace), keep=list(SOURCE_LINE) if trace else [])
     return publish_formats(clean, clean_root, formats)
 
 
+def row_lineage(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each traced clean row with its source line and the names and suffix it had in raw."""
+    before = raw.select("file_id", "line_no", *[F.col(c).alias(f"raw_{c}") for c in ("first_name", "surname", "suffix")])
+    return clean.join(before, ["file_id", "line_no"]).select(
+        *SOURCE_LINE, *CLEAN_COLUMNS, "raw_first_name", "raw_surname", "raw_suffix"
+    )
+
+
 def audit_notebook(spark: SparkSession, raw_path: str, clean_root: str, formats: list[str],
                    bronze_path: str, database: str) -> DataFrame:
     """Raw count, a bronze copy saved as a table, its key counts and every published copy's count.

@@ -63,6 +63,9 @@ def test_reconciling_stored_layers_shows_losses(spark):
     intake.cleanse_and_publish(spark, raw, clean, ["parquet"], trace=True)
     cleansed = spark.read.parquet(f"{clean}/parquet")
 
+    traced = {(r.path, r.file_id, r.line_no): (r.id, r.raw_first_name) for r in intake.row_lineage(rows, cleansed).collect()}
+    assert traced == {(A, 0, 1): ("a1", "Ann"), (A, 0, 2): ("a2", "Al"), (B, 1, 1): ("b1", "Bo")}
+
     def counts(raw_rows, clean_rows):
         found = layer_reconcile(current, table_lines(spark, table), raw_rows, clean_rows).collect()
         return {r.path: (r.lines, r.malformed, r.raw_rows, r.clean_rows) for r in found}
