@@ -14,13 +14,19 @@ Both look-ups deal hashes into buckets, packed by column and bucket, so a word c
 bytes, and hits return in the same way to the partition of texts that they came from.  A bucket's task holds its distinct reference hashes and streams the probes past them; only the
 smallest document of each hash is kept, so a passage in very many documents never makes pairs.
 
+Words are addressed by their position among all words of their task, and each task sends a list of its
+documents along, by which positions become rows and places again.
+
 Windows count in the input as it stands, not in what is left of it.  Null texts have no words.  Rows
-without an id come after all others; rows that share an id are copies of one document.
+without an id come after all others, in an order that follows from their texts.  Rows that share an id do
+not repeat each other, but each text among them loses only its own repeats.  Rows that are equal in id (or
+lack of one) and text are copies of one document and stay alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -36,11 +42,10 @@ from intakeflow.sources.tables import read_table
 WINDOW_WORDS = 50
 WORDS_AT_ONCE = 1 << 20
 PROBE_BITS = 32  # besides the bucket; a chance match is found out when windows are compared
-REFERENCE, PROBE = 0, 1
+DOCUMENTS, REFERENCE, PROBE, HITS = range(4)
 PACKED = "bucket int, kind int, origin int, size int, columns array<binary>"
-FOUND = "origin int, size int, columns array<binary>"
-LAST_ID = (1 << 63) - 1
-PLACES = "id long, places array<int>"
+FOUND = "origin int, kind int, size int, columns array<binary>"
+PLACES = "key long, places array<int>"
 
 
 def pack(column: np.ndarray) -> bytes:
@@ -55,138 +60,189 @@ def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def bucket_rows(kind: int, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets: int, bits: int) -> pa.RecordBatch:
-    """One row per bucket with the packed hashes, ids and places that fall into it."""
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    parts = np.split(order, starts[1:]) if len(starts) else []
-    hashes = hashes & np.uint64((1 << bits) - 1)
+def pack_positions(positions: np.ndarray) -> bytes:
+    """Compress ascending positions by their distances."""
+    return pack(np.diff(positions, prepend=0))
+
+
+def unpack_positions(packed: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, size, np.int64))
+
+
+@dataclass
+class WordGroup:
+    """The words of some documents of a task, end to end."""
+
+    words: np.ndarray
+    starts: np.ndarray  # of the documents in ``words``, and the end
+    offset: int  # words of the task before these
+    keys: np.ndarray  # one per distinct id and text
+    without_id: np.ndarray
+    ids: np.ndarray  # the key, where there is no id
+    others: list[tuple]  # further columns
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, start and document of every window that lies within one document."""
+        hashes = window_hashes(self.words, size)
+        owners = np.repeat(np.arange(len(self.keys)), np.diff(self.starts))[: len(hashes)]
+        inside = np.flatnonzero(np.arange(len(hashes)) + size <= self.starts[1:][owners])
+        return hashes[inside], inside, owners[inside]
+
+    def document_row(self, buckets: int) -> pa.RecordBatch:
+        """Keys and positions of the documents that have words."""
+        filled = np.diff(self.starts) > 0
+        columns = [pack(self.keys[filled]), pack_positions(self.starts[:-1][filled] + self.offset)]
+        origin = TaskContext.get().partitionId()
+        return packed_rows([origin % buckets], DOCUMENTS, [int(filled.sum())], [columns])
+
+    def bucket_rows(self, kind: int, hashes: np.ndarray, at: np.ndarray, owners: np.ndarray, buckets: int, bits: int) -> pa.RecordBatch:
+        """One row per bucket with the packed hashes, ids and positions that fall into it; ``at`` ascends."""
+        bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        starts = run_starts(bucket[order])
+        parts = np.split(order, starts[1:]) if len(starts) else []
+        hashes = hashes & np.uint64((1 << bits) - 1)
+        columns = [
+            [pack(hashes[part]), pack(self.without_id[owners[part]]), pack(self.ids[owners[part]]), pack_positions(at[part] + self.offset)]
+            for part in parts
+        ]
+        return packed_rows(bucket[order[starts]], kind, [len(part) for part in parts], columns)
+
+
+def packed_rows(bucket: np.ndarray | list[int], kind: int, sizes: list[int], columns: list[list[bytes]]) -> pa.RecordBatch:
+    """Rows of this task on their way to the buckets."""
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(bucket[order[starts]].astype(np.int32)),
-            pa.array(np.full(len(parts), kind, np.int32)),
-            pa.array(np.full(len(parts), TaskContext.get().partitionId(), np.int32)),
-            pa.array([len(part) for part in parts], pa.int32()),
-            pa.array([[pack(column[part]) for column in (hashes, ids, places)] for part in parts], pa.list_(pa.binary())),
+            pa.array(np.asarray(bucket, np.int32)),
+            pa.array(np.full(len(sizes), kind, np.int32)),
+            pa.array(np.full(len(sizes), TaskContext.get().partitionId(), np.int32)),
+            pa.array(sizes, pa.int32()),
+            pa.array(columns, pa.list_(pa.binary())),
         ],
         ["bucket", "kind", "origin", "size", "columns"],
     )
 
 
-def word_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
-    """About a million words at a time: (hashes, documents' ids, their first words and the last word's end, further columns)."""
+def word_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[WordGroup]:
+    """The rows (key, id, text, further columns), about a million words at a time."""
     held: list[tuple] = []
+    count = offset = 0
 
-    def group() -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        words, ids, *others = zip(*held)
-        return np.concatenate(words), np.array(ids, np.int64), np.cumsum([0, *map(len, words)]), others
+    def group() -> WordGroup:
+        words, keys, ids, *others = zip(*held)
+        without_id = np.array([number is None for number in ids])
+        numbers = np.array([key if number is None else number for key, number in zip(keys, ids)], np.int64)
+        starts = np.cumsum([0, *map(len, words)])
+        return WordGroup(np.concatenate(words), starts, offset, np.array(keys, np.int64), without_id, numbers, others)
 
-    count = 0
     for batch in batches:
-        for number, text, *others in zip(*batch.columns):
-            held.append((word_hashes(text.as_py()), number.as_py(), *others))
+        for key, number, text, *others in zip(*batch.columns):
+            held.append((word_hashes(text.as_py()), key.as_py(), number.as_py(), *others))
             count += len(held[-1][0])
             if count >= WORDS_AT_ONCE:
                 yield group()
+                offset += count
                 held, count = [], 0
     if held:
         yield group()
 
 
-def windows_of(words: np.ndarray, ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, document id and place of every window that lies within one document."""
-    hashes = window_hashes(words, size)
-    lengths = np.diff(starts)
-    places = np.arange(len(words)) - np.repeat(starts[:-1], lengths)
-    inside = (places + size <= np.repeat(lengths, lengths))[: len(hashes)]
-    return hashes[inside], np.repeat(ids, lengths)[: len(hashes)][inside], places[: len(hashes)][inside].astype(np.uint32)
-
-
 class References:
-    """The smallest document of every reference hash in one bucket, with its places there and its origin."""
+    """The first document of every reference hash in one bucket, with its positions and its origin."""
 
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        hashes, ids, places, origins = map(np.concatenate, zip(*parts))
-        order = np.lexsort((places, ids, hashes))
-        hashes, ids, places, origins = hashes[order], ids[order], places[order], origins[order]
+    def __init__(self, parts: list[tuple[np.ndarray, ...]]):
+        hashes, without_id, ids, positions, origins = map(np.concatenate, zip(*parts))
+        order = np.lexsort((ids, without_id, hashes))
+        hashes, without_id, ids = hashes[order], without_id[order], ids[order]
         first = run_starts(hashes)
-        self.hashes, self.smallest = hashes[first], ids[first]
+        self.hashes, self.without_id, self.ids = hashes[first], without_id[first], ids[first]
         run = np.repeat(np.arange(len(first)), np.diff(first, append=len(hashes)))
-        keep = ids == self.smallest[run]
-        self.run, self.ids, self.places, self.origins = run[keep], ids[keep], places[keep], origins[keep]
+        keep = (ids == self.ids[run]) & (without_id == self.without_id[run])
+        self.run, self.positions, self.origins = run[keep], positions[order][keep], origins[order][keep]
         self.hit = np.zeros(len(first), bool)
 
-    def seen_before(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Whether each probe's hash is in a smaller document."""
+    def seen_before(self, hashes: np.ndarray, without_id: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each probe's hash is in an earlier document."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        seen = (self.hashes[at] == hashes) & (self.smallest[at] < ids)
+        earlier = np.where(self.without_id[at] == without_id, self.ids[at] < ids, without_id)
+        seen = (self.hashes[at] == hashes) & earlier
         self.hit[at[seen]] = True
         return seen
 
 
-def found_row(origin: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Hits on their way back to the task that their documents came from."""
-    columns = pa.array([[pack(ids), pack(places)]], pa.list_(pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array([origin], pa.int32()), pa.array([len(ids)], pa.int32()), columns], ["origin", "size", "columns"])
+def found_row(origin: int, kind: int, size: int, columns: list[bytes]) -> pa.RecordBatch:
+    """Hits or a list of documents on the way back to the task that they came from."""
+    numbers = [pa.array([number], pa.int32()) for number in (origin, kind, size)]
+    return pa.RecordBatch.from_arrays([*numbers, pa.array([columns], pa.list_(pa.binary()))], ["origin", "kind", "size", "columns"])
 
 
-def place_rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row per document with all its places."""
-    ids, places = map(np.concatenate, zip(*parts))
-    order = np.argsort(ids, kind="stable")
-    starts = run_starts(ids[order])
-    lists = pa.ListArray.from_arrays(pa.array([*starts, len(ids)], pa.int32()), pa.array(places[order].astype(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[order][starts]), lists], ["id", "places"])
+def place_rows(documents: list[tuple[np.ndarray, np.ndarray]], hits: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per document that was hit, with all its places."""
+    keys, starts = map(np.concatenate, zip(*documents))
+    order = np.argsort(starts)
+    keys, starts = keys[order], starts[order]
+    positions = np.sort(np.concatenate(hits))
+    owners = np.searchsorted(starts, positions, side="right") - 1
+    first = run_starts(owners)
+    places = pa.array((positions - starts[owners]).astype(np.int32))
+    lists = pa.ListArray.from_arrays(pa.array([*first, len(owners)], pa.int32()), places)
+    return pa.RecordBatch.from_arrays([pa.array(keys[owners[first]]), lists], ["key", "places"])
 
 
 def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Collect the hits of each origin into one row per document."""
-    current, parts = None, []
+    current, documents, hits = None, [], []
     for batch in batches:
-        for origin, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
-            if parts and origin != current:
-                yield place_rows(parts)
-                parts = []
-            current = origin
-            parts.append((unpack(columns[0], size, np.int64), unpack(columns[1], size, np.uint32)))
-    if parts:
-        yield place_rows(parts)
+        for origin, kind, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
+            if origin != current:
+                if hits:
+                    yield place_rows(documents, hits)
+                current, documents, hits = origin, [], []
+            if kind == DOCUMENTS:
+                documents.append((unpack(columns[0], size, np.int64), unpack_positions(columns[1], size)))
+            else:
+                hits.append(unpack_positions(columns[0], size))
+    if hits:
+        yield place_rows(documents, hits)
 
 
 def look_up(packed: DataFrame, with_references: bool) -> DataFrame:
-    """Places of the probes that are in a smaller document; with their references' places, if wanted."""
+    """Places of the probes that are in an earlier document; with their references' places, if wanted."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, parts, known = None, [], None
         for batch in batches:
             for number, kind, origin, size, columns in zip(*(column.to_pylist() for column in batch.columns)):
+                if kind == DOCUMENTS:
+                    yield found_row(origin, DOCUMENTS, size, columns)
+                    continue
                 if number != bucket:
                     if known and with_references:
                         yield from reference_hits(known)
                     bucket, parts, known = number, [], None
-                hashes, ids, places = (unpack(c, size, k) for c, k in zip(columns, (np.uint64, np.int64, np.uint32)))
+                hashes, without_id, ids = (unpack(c, size, k) for c, k in zip(columns, (np.uint64, np.bool_, np.int64)))
+                positions = unpack_positions(columns[3], size)
                 if kind == REFERENCE:
-                    parts.append((hashes, ids, places, np.full(size, origin)))
+                    parts.append((hashes, without_id, ids, positions, np.full(size, origin, np.int32)))
                     continue
                 if parts:
                     known, parts = References(parts), []
                 if known:
-                    seen = known.seen_before(hashes, ids)
+                    seen = known.seen_before(hashes, without_id, ids)
                     if seen.any():
-                        yield found_row(origin, ids[seen], places[seen])
+                        yield found_row(origin, HITS, int(seen.sum()), [pack_positions(positions[seen])])
         if known and with_references:
             yield from reference_hits(known)
 
     def reference_hits(known: References) -> Iterator[pa.RecordBatch]:
         hit = known.hit[known.run]
         for origin in np.unique(known.origins[hit]):
-            own = hit & (known.origins == origin)
-            yield found_row(int(origin), known.ids[own], known.places[own])
+            own = np.sort(known.positions[hit & (known.origins == origin)])
+            yield found_row(int(origin), HITS, len(own), [pack_positions(own)])
 
     found = packed.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(rows, FOUND)
     placed = found.repartition("origin").sortWithinPartitions("origin").mapInArrow(by_document, PLACES)
-    return placed.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return placed.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
@@ -198,30 +254,36 @@ def covered(places: np.ndarray, before: int, after: int, length: int) -> np.ndar
 
 
 def repeated_windows(texts: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(id, places) of the windows in ``texts`` (id, text) that also start in a document with a smaller id."""
+    """(key, places) of the windows in ``texts`` (key, id, text) that also start in an earlier document.
+
+    Rows are read in the order of their keys, so a repeated task finds the same positions.
+    """
     block = size // 2
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks_and_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, ids, starts, _ in word_groups(batches):
-            hashes, owners, places = windows_of(words, ids, starts, block)
-            whole = places % block == 0
-            yield bucket_rows(REFERENCE, hashes[whole], owners[whole], places[whole], buckets, PROBE_BITS)
-            yield bucket_rows(PROBE, hashes, owners, places, buckets, PROBE_BITS)
+        for group in word_groups(batches):
+            hashes, at, owners = group.windows(block)
+            whole = (at - group.starts[owners]) % block == 0
+            yield group.document_row(buckets)
+            yield group.bucket_rows(REFERENCE, hashes[whole], at[whole], owners[whole], buckets, PROBE_BITS)
+            yield group.bucket_rows(PROBE, hashes, at, owners, buckets, PROBE_BITS)
 
     def windows_at_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, ids, starts, (hits,) in word_groups(batches):
-            hashes, owners, places = windows_of(words, ids, starts, size)
-            windows = np.maximum(np.diff(starts) - size + 1, 0)
-            near = np.concatenate([covered(hit.values.to_numpy(), size - block, 0, n) for hit, n in zip(hits, windows)])
-            hashes, owners, places = hashes[near], owners[near], places[near]
-            order = np.lexsort((owners, hashes))
-            smallest = order[run_starts(hashes[order])]
-            yield bucket_rows(REFERENCE, hashes[smallest], owners[smallest], places[smallest], buckets, 64)
-            yield bucket_rows(PROBE, hashes, owners, places, buckets, 64)
-
-    hits = look_up(texts.mapInArrow(blocks_and_probes, PACKED), with_references=True)
-    return look_up(texts.join(hits, "id").mapInArrow(windows_at_hits, PACKED), with_references=False)
+        for group in word_groups(batches):
+            hashes, at, owners = group.windows(size)
+            windows = np.maximum(np.diff(group.starts) - size + 1, 0)
+            near = np.concatenate([covered(hit.values.to_numpy(), size - block, 0, n) for hit, n in zip(group.others[0], windows)])
+            hashes, at, owners = hashes[near], at[near], owners[near]
+            order = np.lexsort((group.ids[owners], group.without_id[owners], hashes))
+            first = np.sort(order[run_starts(hashes[order])])
+            yield group.document_row(buckets)
+            yield group.bucket_rows(REFERENCE, hashes[first], at[first], owners[first], buckets, 64)
+            yield group.bucket_rows(PROBE, hashes, at, owners, buckets, 64)
+
+    hits = look_up(texts.sortWithinPartitions("key").mapInArrow(blocks_and_probes, PACKED), with_references=True)
+    near = texts.join(hits, "key").sortWithinPartitions("key")
+    return look_up(near.mapInArrow(windows_at_hits, PACKED), with_references=False)
 
 
 def without_windows(text: str | None, places: np.ndarray | None, size: int) -> tuple[str | None, int, int]:
@@ -251,13 +313,11 @@ def remove_repeats(
         rows = [without_windows(text, place, size) for text, place in zip(texts, places)]
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    # The id travels once, so that all uses of the dealt texts can share one shuffle.
-    number = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID))
-    dealt = docs.withColumn("_repeat_id", number).drop(id_column).repartition("_repeat_id")
-    windows = repeated_windows(dealt.select(F.col("_repeat_id").alias("id"), F.col(text_column).alias("text")), size)
-    marked = dealt.join(windows.withColumnsRenamed({"id": "_repeat_id", "places": "_repeat_places"}), "_repeat_id", "left")
-    number = F.nullif("_repeat_id", F.lit(LAST_ID)).cast(docs.schema[id_column].dataType)
-    result = marked.withColumns({id_column: number, "_repeat_cut": cut(text_column, "_repeat_places")})
+    dealt = docs.withColumn("_repeat_key", F.xxhash64(id_column, text_column)).repartition("_repeat_key")
+    number = F.col(id_column).cast("long")
+    windows = repeated_windows(dealt.select(F.col("_repeat_key").alias("key"), number.alias("id"), F.col(text_column).alias("text")), size)
+    marked = dealt.join(windows.withColumnsRenamed({"key": "_repeat_key", "places": "_repeat_places"}), "_repeat_key", "left")
+    result = marked.withColumn("_repeat_cut", cut(text_column, "_repeat_places"))
     new = {text_column: "text", "n_words": "n_words", "n_removed": "n_removed"}
     names = [*docs.columns, *(name for name in new if name not in docs.columns)]
     return result.select(*(F.col(f"_repeat_cut.{new[n]}").alias(n) if n in new else F.col(f"`{n}`") for n in names))

@@ -56,5 +56,22 @@ def test_odd_rows(documents):
     assert got == sorted(want, key=str)
 
 
+def test_each_row_loses_only_its_own_repeats(documents):
+    first, second, third = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "abc")
+    rows = [(1, first), (None, first), (None, second), (4, third), (4, f"{first} end"), (4, second), ((1 << 63) - 1, third)]
+    got = sorted(((r.doc_id, r.text, r.n_removed) for r in passages.remove_repeats(documents(rows)).collect()), key=str)
+    want = [(1, first, 0), (None, "", 60), (None, "", 60), (4, third, 0), (4, "end", 60), (4, second, 0), ((1 << 63) - 1, "", 60)]
+    assert got == sorted(want, key=str)
+
+
+def test_rows_without_id(documents):
+    first, second, shared = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "abc")
+    rows = [(1, first), (None, first), (None, second), (None, f"{shared} x"), (None, f"{shared} y"), (None, f"{shared} z")]
+    got = [(r.doc_id, r.text) for r in passages.remove_repeats(documents(rows)).collect()]
+    assert {(1, first), (None, ""), (None, second)} < set(got)
+    rest = sorted(len(text.split()) for number, text in got if number is None and text not in ("", second))
+    assert rest == [1, 1, 61]  # one of the three keeps what they share
+
+
 def test_empty_table(documents):
     assert passages.remove_repeats(documents([])).count() == 0
