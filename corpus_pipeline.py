@@ -28,6 +28,12 @@ def like_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(docs.columns)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows read from Parquet files in the order of the write; a plain scan deals files to tasks by size."""
+    file = F.col("_metadata.file_path")  # numbered, with more digits from the 100,000th file on
+    return docs.orderBy(F.length(file), file, "_metadata.row_index")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the repetition rules reject."""
     return apply_quality_rules(docs).filter("kept").select(docs.columns)
@@ -49,8 +55,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents, in order, into token sequences."""
-    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER), with_ids=True)
+    """Pack the documents, in the order in which they were written, into token sequences."""
+    return pack_documents(in_written_order(docs), tokenizer_file(WORD_TOKENIZER), with_ids=True)
 
 
 STAGES = [
