@@ -130,6 +130,10 @@ def training_order(mixed: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Size of every document, its source's size and target, and the words the mix takes from it."""
+    """Size of every document, its source's size and target, the words taken and their positions in training.
+
+    Documents are in the order of their first use; those that are not used come last, by id.
+    """
     mixed = mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    rows = mixed.select("doc_id", "size", "source_size", "target", "taken", F.col("uses.position").alias("positions"))
+    return rows.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

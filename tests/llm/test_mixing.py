@@ -47,6 +47,13 @@ def test_documents(spark, data_root):
     assert sorted((r.doc_id, r.taken) for r in first) == sorted((r.doc_id, r.taken) for r in again)
 
 
+def test_documents_come_in_order_of_first_use(spark, data_root):
+    rows = mixing.document_mix(spark, f"{data_root}/sf0.01").collect()
+    first = [row.positions[0] if row.positions else 2 for row in rows]
+    assert first == sorted(first) and first[0] < 0.01
+    assert all(bool(row.positions) == (row.taken > 0) for row in rows)
+
+
 def test_odd_sources(documents):
     rows = [(n, "w " * (n % 7), "abc"[n % 3] if n % 5 else None) for n in range(90)]
     rows += [(1, "same row", "a")] * 3 + [(None, "x y z", "é"), (200, None, "empty"), (201, "v " * 5000, "b")]
