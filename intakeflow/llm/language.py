@@ -4,8 +4,8 @@ A text's letters are cut into runs of two to four, within words, and each run is
 number of rows of an embedding table.  The mean of those rows goes through a linear layer to one score per
 language.  Table and layer are trained together by stochastic gradient descent in numpy.
 
-The training set is a sample of at most ``ROWS_PER_LANGUAGE`` labelled texts for each of the ``LANGUAGES``
-most frequent languages, reduced to their hashed runs where they are stored.  A text reaches the driver as ``BUCKETS`` half-precision
+The training set is a sample of at most ``ROWS_PER_LANGUAGE`` labelled texts of every language, and fewer where
+there are so many languages that these would be more than ``SAMPLE_ROWS`` in all.  The texts are reduced to their hashed runs where they are stored.  A text reaches the driver as ``BUCKETS`` half-precision
 numbers (8 KB) whatever its length, so the size of the training set is bounded.  A part of it is held
 back to calibrate: scores are divided by the temperature under which they fit the held-back labels best,
 and a prediction is marked as rejected when it scores below the level that keeps the held-back errors
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from intakeflow.sources.tables import read_table
 
-LANGUAGES = 200
 ROWS_PER_LANGUAGE = 1000
+SAMPLE_ROWS = 200_000
 BUCKETS = 4096
 DIMENSIONS = 16
 EPOCHS = 12
@@ -95,14 +95,16 @@ class LanguageModel:
 
 
 def fit(shares: np.ndarray, labels: list[str], seed: int = 0) -> LanguageModel:
-    """Train on most rows and calibrate on every fifth."""
+    """Train on most rows and calibrate on every fifth of each language."""
     languages = sorted(set(labels))
     numbers = np.searchsorted(languages, labels)
     random = np.random.default_rng(seed)
     model = LanguageModel(
         languages, random.normal(0, 1, (BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, len(languages)))
     )
-    held_back = np.arange(len(labels)) % 5 == 4
+    order = np.argsort(numbers, kind="stable")
+    held_back = np.zeros(len(labels), bool)
+    held_back[order] = (np.arange(len(labels)) - np.searchsorted(numbers[order], numbers[order])) % 5 == 4
     rows, others = np.flatnonzero(~held_back), np.flatnonzero(held_back)
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
@@ -121,7 +123,7 @@ def fit(shares: np.ndarray, labels: list[str], seed: int = 0) -> LanguageModel:
 
 
 def labelled_sample(docs: DataFrame, id_column: str, text_column: str, label_column: str) -> DataFrame:
-    """(label, shares): up to ``ROWS_PER_LANGUAGE`` labelled texts of each language, at random but repeatable."""
+    """(label, shares): labelled texts of every language, equally many at most, at random but repeatable."""
 
     @F.pandas_udf("binary")
     def shares_of(texts: pd.Series) -> pd.Series:
@@ -129,15 +131,14 @@ def labelled_sample(docs: DataFrame, id_column: str, text_column: str, label_col
 
     order = F.xxhash64(id_column, text_column)
     labelled = docs.filter(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
-    counts = labelled.groupBy(label_column).count().orderBy(F.desc("count"), label_column).limit(LANGUAGES).collect()
-    if not counts:
-        return labelled.select(F.col(label_column).alias("label"), shares_of(text_column).alias("shares"))
-    wanted = F.create_map(*(F.lit(v) for label, rows in counts for v in (label, (1.2 * ROWS_PER_LANGUAGE + 50) / rows)))
-    share = F.pmod(order, F.lit(1 << 32)) / F.lit(float(1 << 32))
-    near = labelled.withColumn("label", F.col(label_column)).filter(share < wanted[F.col("label")])
-    first = Window.partitionBy("label").orderBy(order)
-    picked = near.withColumn("row", F.row_number().over(first)).filter(F.col("row") <= ROWS_PER_LANGUAGE)
-    return picked.orderBy("row", "label").select("label", shares_of(text_column).alias("shares"))
+    texts = labelled.select(F.col(label_column).alias("label"), F.col(text_column).alias("text"), order.alias("order"))
+    counts = texts.groupBy("label").agg(F.count("*").alias("rows")).checkpoint()
+    most = max(min(ROWS_PER_LANGUAGE, SAMPLE_ROWS // max(counts.count(), 1)), 1)
+    share = F.pmod("order", F.lit(1 << 32)) / F.lit(float(1 << 32))
+    near = texts.join(F.broadcast(counts), "label").filter(share * F.col("rows") < 1.2 * most + 50)
+    first = Window.partitionBy("label").orderBy("order")
+    picked = near.withColumn("row", F.row_number().over(first)).filter(F.col("row") <= most)
+    return picked.orderBy("row", "label").select("label", shares_of("text").alias("shares"))
 
 
 def train_language_model(

@@ -31,6 +31,12 @@ def test_texts_without_letters(spark):
     assert (found[1], found[2]) == ("de", "en")
 
 
+def test_every_language_is_learned(spark):
+    rows = [(n, f"text {n}", f"language {n % 250}") for n in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language.train_language_model(docs).languages) == {label for *_, label in rows}
+
+
 def test_runs_stay_within_words(monkeypatch):
     assert np.count_nonzero(language.subwords("ab")) <= 6  # " a", "ab", "b ", " ab", "ab ", " ab "
     whole = language.subwords("Some words, in a row. " * 50)
