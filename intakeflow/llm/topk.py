@@ -99,12 +99,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, count: int = BEST) -> DataFram
     )
 
 
-def whole_numbers(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """(id, vector) with each component scaled and rounded down; vectors with a component that is not finite are left out."""
+def whole_numbers(
+    vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", keep: list[str] = ()
+) -> DataFrame:
+    """(id, vector) and the columns in ``keep``, with each component scaled and rounded down; vectors with a component that is not finite are left out."""
     vector = F.col(vector_column).cast("array<double>")
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     whole = F.transform(vector, lambda x: F.floor(x * SCALE).cast("long"))
-    return vectors.filter(~odd).select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"))
+    return vectors.filter(~odd).select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), *keep)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
