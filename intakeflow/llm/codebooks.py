@@ -190,7 +190,7 @@ def compress(
     first = whole.select("vector", F.size("vector").alias("length")).orderBy(F.asc_nulls_last(whole["id"]), "vector").limit(entries)
     first = first.collect()
     length = first[0].length if first else 0
-    start = np.array([row.vector for row in first if row.length == length], np.float64).reshape(-1, length)
+    start = np.array([row.vector for row in first if row.length == length], np.float64, ndmin=2)
     codebooks = np.array_split(start, parts, axis=1)
     groups = plant_trees(whole.filter(F.size("vector") == length), parts)
     for _ in range(rounds):

@@ -45,6 +45,7 @@ KEPT_HASHES, SHARED_HASHES = 64, 32  # linked sets share so many of the smallest
 LISTED_HASHES, SHARED_LISTED = 32, 12
 SKETCHES_AT_ONCE = 1 << 15
 SHINGLES_AT_ONCE = 1 << 23
+BROADCAST_HASHES = 1 << 20  # about 30 MB
 LINKS = "hi binary, lo binary"
 
 Links = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -175,12 +176,13 @@ def in_cells(rows: DataFrame, group: str, blocks: F.Column) -> DataFrame:
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
     """(value, length, node) of the lists in which linked sets meet, from distinct (node, sketch)."""
-    postings = sets.select("node", F.explode(F.slice("sketch", 1, LISTED_HASHES)).alias("value"))
+    listed = F.slice("sketch", 1, LISTED_HASHES)
+    needed = F.ceil(F.size(listed) * (SHARED_LISTED / LISTED_HASHES)).cast("int")
+    postings = sets.select("node", needed.alias("needed"), F.explode(listed).alias("value"))
     lengths = postings.groupBy("value").agg(F.count("node").alias("length")).filter("length > 1")
-    met = postings.join(lengths, "value").groupBy("node")
-    met = met.agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("met")).join(sets, "node")
-    needed = F.ceil(F.least(F.size("sketch"), F.lit(LISTED_HASHES)) * (SHARED_LISTED / LISTED_HASHES)).cast("int")
-    kept = F.slice("met", F.lit(1), F.greatest(F.size("met") - needed + 1, F.lit(0)))
+    met = postings.join(lengths, "value").groupBy("node", "needed")
+    met = met.agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("met"))
+    kept = F.slice("met", F.lit(1), F.greatest(F.size("met") - F.col("needed") + 1, F.lit(0)))
     kept = materialise(met.select("node", F.explode(kept).alias("at")).select("node", "at.value"), "postings")
     lists = kept.groupBy("value").agg(F.count("node").alias("length"), F.bit_xor(F.xxhash64("node")).alias("members"))
     lists = lists.filter("length > 1").groupBy("members", "length").agg(F.min("value").alias("value"))
@@ -238,7 +240,11 @@ def similar_documents(
     members = clusters.select(F.col("hi").alias("node"), F.col("lo").alias("cluster")).unionByName(centres)
     members = materialise(sets.select("node", "text_hash", "n_shingles").join(members, "node"), "clusters")
     members = members.join(members.groupBy("cluster").agg(F.sum("n_shingles").alias("cluster_hashes")), "cluster")
-    texts = named.select(F.xxhash64("text").alias("text_hash"), "text").join(members, "text_hash")
+    wanted = members.select("text_hash").distinct()
+    if wanted.count() <= BROADCAST_HASHES:  # else all texts are shuffled
+        wanted = F.broadcast(wanted)
+    texts = named.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash", "left_semi")
+    texts = texts.join(members, "text_hash")
     texts = texts.groupBy("node").agg(*(F.first(name).alias(name) for name in ("text", "cluster", "cluster_hashes")))
     links = confirmed_links(texts.select("node", "cluster", "cluster_hashes", sets_of("text").alias("hashes")), percent)
     stars = connected_components(links)
