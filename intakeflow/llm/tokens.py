@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from functools import lru_cache
 
@@ -28,6 +29,8 @@ REMEMBERED = 400_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ſ"
 PLAIN = re.compile(f" ?[!-~{LETTERS}]+").fullmatch
 WORD_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+").findall
+LETTERS_ONLY = re.compile(f"[{LETTERS}]+").fullmatch
+MARKS = string.punctuation.encode()
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
@@ -67,7 +70,7 @@ BYTE_LETTERS = byte_letters()
 
 def byte_level(text: str) -> str:
     """A text's UTF-8 bytes in the byte-level alphabet."""
-    if text.isascii() and text.isprintable() and " " not in text:
+    if text.isascii() and (text.isalpha() or text.isprintable() and " " not in text):
         return text
     return text.encode().decode("latin-1").translate(BYTE_LETTERS)
 
@@ -85,7 +88,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.has_special = special_search(self.tokenizer)
-        self.pieces = Remembered(lambda part: as_bytes([token.id for token in self.model.tokenize(byte_level(part))]))
+        self.merge = self.model.tokenize
+        self.pieces = Remembered(self.encode_piece)
         self.words = Remembered(self.encode_word)
         sample = "It's", "ÀB1234(ß).", "«x»"
         self.by_word = self.encode_whole(" \n\n ".join(sample)) == b"".join(map(self.encode_whole, sample))
@@ -94,11 +98,20 @@ class Encoder:
     def encode_whole(self, text: str) -> bytes:
         return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def encode_piece(self, part: str) -> bytes:
+        """The ids of a part that the tokenizer doesn't split."""
+        return as_bytes([token.id for token in self.merge(byte_level(part))])
+
     def encode_parts(self, word: str) -> bytes:
         """The ids of a word of plain characters, lower-cased and split as the tokenizer does it."""
         return b"".join(map(self.pieces.__getitem__, WORD_PARTS(word.lower())))
 
     def encode_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)  # most new words are letters, with or without marks behind them
+        text = stem.decode()
+        if self.by_part and (stem.isalpha() or LETTERS_ONLY(text)):
+            ids = self.pieces[text.lower()]
+            return ids if stem == word else ids + self.pieces[word[len(stem) :].decode()]
         text = word.decode()
         if self.by_part and PLAIN(text) and not self.has_special(text):
             return self.encode_parts(text)
@@ -111,8 +124,11 @@ class Encoder:
         return b"".join(b"".join(map(self.words.__getitem__, words)) for words in split_words((text or "").encode()))
 
 
+PACKERS = [struct.Struct(f"<{count}I").pack for count in range(16)]
+
+
 def as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACKERS[len(ids)](*ids) if len(ids) < len(PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
