@@ -5,8 +5,9 @@ at once from the end that suits its sign, and scores every vector it meets.  A v
 no more than the components at which the lists stand would give together, so the walk ends when that bound
 is below the kth best score.  It doubles its depth with each step.
 
-Vectors and queries are dealt into blocks of bounded size; each block of queries meets each block of
-vectors, and the best of the blocks are ranked.  Scores are integers, ties go to the smaller id.
+Vectors are dealt into blocks of bounded size, and each block is sorted once.  The queries, which are far fewer,
+are copied to every block and stream through it; the best of the blocks are ranked.  Scores are integers, ties
+go to the smaller id.
 
 Vectors that are null or empty, or have a null component, take no part; queries meet vectors of their own
 length.  Rows with equal ids count as separate vectors, but a query never meets its own id.
@@ -14,18 +15,20 @@ length.  Rows with equal ids count as separate vectors, but a query never meets
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intakeflow.sources.tables import read_table
 
 BEST = 10
 VECTORS_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 512
 SCALE = 1024
 MATCH = "query_id long, vec_id long, score long"
+VECTOR, QUERY = 0, 1
 
 
 class SortedLists:
@@ -59,41 +62,55 @@ class SortedLists:
             depth *= 2
 
 
-def columns_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, vectors) of a block."""
-    vectors = block.column("vector").combine_chunks()
-    return block.column("id").to_numpy(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def matches(lists: SortedLists, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The best vectors of a block for each query."""
+    numbers = queries.column("id").to_numpy()
+    ids, scores = zip(*(lists.best(number, query, count) for number, query in zip(numbers, matrix(queries))))
+    columns = np.repeat(numbers, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
+
+
+def matrix(rows: pa.RecordBatch) -> np.ndarray:
+    """The vectors of a batch, which have one length."""
+    return rows.column("vector").flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, count: int = BEST) -> DataFrame:
     """(query_id, rank, vec_id, score) from two frames of (id long, vector array<long>)."""
 
-    def search(query_block: pa.Table, vector_block: pa.Table) -> pa.Table:
-        found = []
-        if len(query_block) and len(vector_block):
-            lists = SortedLists(*columns_of(vector_block))
-            for query_id, query in zip(*columns_of(query_block)):
-                ids, scores = lists.best(query_id, query, count)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = map(np.concatenate, zip(*found)) if found else [np.empty(0, np.int64)] * 3
-        return pa.table([pa.array(column) for column in columns], ["query_id", "vec_id", "score"])
-
-    query_blocks = queries.count() // QUERIES_PER_BLOCK + 1
-    vector_blocks = vectors.count() // VECTORS_PER_BLOCK + 1
-
-    def dealt(frame: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-        meets = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        frame = frame.filter((F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()) & F.col("id").isNotNull())
-        return frame.select("id", "vector", F.size("vector").alias("length"), block.alias(own), meets.alias(other))
-
-    keys = ["length", "query_block", "vector_block"]
-    query_groups = dealt(queries, "query_block", query_blocks, "vector_block", vector_blocks).groupBy(keys)
-    vector_groups = dealt(vectors, "vector_block", vector_blocks, "query_block", query_blocks).groupBy(keys)
-    found = query_groups.cogroup(vector_groups).applyInArrow(search, MATCH)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, lists = None, [], None
+        for batch in batches:
+            keys = np.column_stack([batch.column(name).to_numpy() for name in ("length", "block", "kind")])
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                *own, kind = keys[start].tolist()
+                part = batch.slice(start, end - start)
+                if own != block:
+                    block, parts, lists = own, [], None
+                if kind == VECTOR:
+                    parts.append((part.column("id").to_numpy(), matrix(part)))
+                elif parts or lists:
+                    if parts:
+                        lists, parts = SortedLists(*map(np.concatenate, zip(*parts))), []
+                    yield matches(lists, part, count)
+
+    blocks = vectors.count() // VECTORS_PER_BLOCK + 1
+
+    def dealt(frame: DataFrame, kind: int, block: Column) -> DataFrame:
+        usable = (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()) & F.col("id").isNotNull()
+        length = F.size("vector").alias("length")
+        return frame.filter(usable).select(length, block.alias("block"), F.lit(kind).alias("kind"), "id", "vector")
+
+    own = dealt(vectors, VECTOR, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    asked = dealt(queries, QUERY, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    met = own.unionByName(asked).repartition("length", "block").sortWithinPartitions("length", "block", "kind")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(ranked))
+        met.mapInArrow(search, MATCH)
+        .withColumn("rank", F.row_number().over(ranked))
         .filter(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")
     )

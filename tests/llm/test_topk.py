@@ -33,7 +33,6 @@ def test_embeddings(spark, data_root):
 @pytest.mark.parametrize("per_block", [8192, 20])
 def test_ties_and_odd_vectors(spark, monkeypatch, per_block):
     monkeypatch.setattr(topk, "VECTORS_PER_BLOCK", per_block)
-    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 3)
     chance = random.Random(1)
     rows = [(n, [chance.choice([-0.5, 0.0, 0.25]) for _ in range(3)]) for n in range(150)]
     rows += [(200, None), (201, []), (202, [None, 1.0, 1.0]), (203, [math.nan, 1.0, 1.0]), (204, [math.inf, 0.0, 0.0]), (205, [1.0])]
