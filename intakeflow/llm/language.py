@@ -17,11 +17,11 @@ never learned from.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ ERROR_RATE = 0.01
 UNKNOWN = "und"
 LETTERS_AT_ONCE = 1 << 20
 
-not_letters = re.compile(r"[\W\d_]+")
+not_letters = regex.compile(r"\P{L}+")  # also signs that count as numbers, such as ½, ² and Ⅷ
 
 
 def subwords(text: str | None) -> np.ndarray:

@@ -27,6 +27,9 @@ def test_texts_without_letters(spark):
     docs = spark.createDataFrame(rows * 5, "doc_id long, text string, lang string")
     model = language.train_language_model(docs)
     found = {row.doc_id: row.lang_pred for row in language.identify_language(docs, model).collect()}
+    signs = spark.createDataFrame([(n, text) for n, text in enumerate(["½", "x²", "①②", "Ⅷ", "٣٤", "_", "ª", "汉"])], "doc_id long, text string")
+    known = {row.doc_id: row.lang_pred != "und" for row in language.identify_language(signs, model).collect()}
+    assert known == {0: False, 1: True, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True}
     assert found[3] == found[4] == found[5] == "und" and found[6] in ("de", "en")
     assert (found[1], found[2]) == ("de", "en")
 
