@@ -185,13 +185,17 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payload_report(captures: DataFrame) -> DataFrame:
-    """Per capture: page, kind, and size and digest of its full payload; revisits also name the first page."""
+    """Per capture: page, kind, and size and digest of its full payload; revisits also name the first page.
+
+    ``request_id`` is the record id of the request that was joined to the capture.
+    """
     page = F.regexp_extract("metadata.content", r"page-id: (-?\d+)", 1).try_cast("long")
     rows = captures.select(
         page.alias("page_id"),
         "record_id",
         "record_type",
         "refers_to",
+        F.col("request.record_id").alias("request_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     ).checkpoint()
@@ -208,6 +212,7 @@ def payload_report(captures: DataFrame) -> DataFrame:
         F.coalesce("full.payload_digest", "payload_digest").alias("payload_digest"),
         "record_type",
         F.col("full.refers_to").alias("refers_to"),
+        "request_id",
     )
 
 

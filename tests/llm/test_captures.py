@@ -32,7 +32,7 @@ def expected(pages):
 def test_pages(spark, data_root):
     folder = f"{data_root}/sf0.01"
     pages = [tuple(row) for row in spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html").collect()]
-    assert sorted(map(tuple, captures.page_captures(spark, folder).collect())) == sorted(expected(pages))
+    assert sorted(tuple(row)[:5] for row in captures.page_captures(spark, folder).collect()) == sorted(expected(pages))
 
 
 def test_odd_pages(spark):
@@ -43,7 +43,8 @@ def test_odd_pages(spark):
         (7, "u", None), (6, "u", ""), (4, "u", "é" * 50), (2, "u", "é" * 50), (10, "u", "y" * 200), (10, "u", "y" * 200), (None, "u", trap),
     ]
     got = report(spark, spark.createDataFrame(pages, PAGE)).collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected(pages)))
+    assert sorted(str(tuple(row)[:5]) for row in got) == sorted(map(str, expected(pages)))
+    assert all(row.request_id for row in got)
 
 
 def test_nested_captures(spark):
