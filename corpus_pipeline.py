@@ -1,8 +1,9 @@
 """From raw documents to training sequences.
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, folder), applies one operator to all rows
-that the step before kept, and returns rows with the columns of the documents table; the last returns the
-pieces of the packed sequences with their token ids.  Between steps the rows are written as Parquet and
+that the step before kept, and returns rows with the columns of the documents table, whatever their names; the
+last returns the pieces of the packed sequences with their token ids.  Rows with a null text or without words are
+rejected by the first step, and an empty table gives no pieces.  Between steps the rows are written as Parquet and
 read again, so a lost executor never repeats more than one step.
 """
 
@@ -21,11 +22,21 @@ from intakeflow.session import new_work_dir
 from intakeflow.sources.tables import read_table
 
 
-def like_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``rows`` with the columns of ``docs``, and their text lengths brought up to date."""
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+READ = ("doc_id", "text", "source")  # columns that the stages work on
+
+
+def nest_others(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads nested in one, so that none has the name of a stage's own."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in READ]
+    return docs.select(*READ, F.struct(F.lit(True).alias(""), *others).alias("other columns"))
+
+
+def like_documents(rows: DataFrame, docs: DataFrame, new_text: bool = False) -> DataFrame:
+    """``rows`` with the columns of ``docs``; a new text's length is brought up to date."""
+    columns = {name: F.col(name) if name in READ else F.col(f"`other columns`.`{name}`") for name in docs.columns}
+    if new_text and "n_chars" in columns:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def in_written_order(docs: DataFrame) -> DataFrame:
@@ -36,22 +47,22 @@ def in_written_order(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the repetition rules reject."""
-    return apply_quality_rules(docs).filter("kept").select(docs.columns)
+    return like_documents(apply_quality_rules(nest_others(docs)).filter("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return keep_one_of_each(docs).select(docs.columns)
+    return like_documents(keep_one_of_each(nest_others(docs)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that repeat from earlier documents."""
-    return like_documents(remove_repeats(docs), docs)
+    return like_documents(remove_repeats(nest_others(docs)), docs, new_text=True)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share, in training order; a document that is used twice has two rows."""
-    return like_documents(training_order(mix_sources(docs)), docs)
+    return like_documents(training_order(mix_sources(nest_others(docs))), docs, new_text=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
