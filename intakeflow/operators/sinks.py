@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.session import materialise, new_work_dir
+from intakeflow.session import materialise, new_work_dir, passing_stages, path_exists
 
 
 class DeltaUnavailable(RuntimeError):
@@ -31,6 +31,13 @@ def append_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | lis
     writer.parquet(path)
 
 
+def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name in the same file system."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new_path))
+    if not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def replace_folder(spark: SparkSession, new: str, path: str) -> None:
     """Put the folder ``new`` in the place of ``path``; what was there stays beside it under another name.
 
@@ -130,10 +137,11 @@ def publish_formats(df: DataFrame, root: str, formats: list[str]) -> DataFrame:
     folder's old contents.  Any failing copy fails the run.  Output: ``format`` plus the columns.
     """
     spark = df.sparkSession
-    staged = materialise(df, "publish-stage")
     root = root.rstrip("/")
-    for fmt in formats:
-        write_format(staged, f"{root}/{fmt}", fmt)
+    with passing_stages(spark):
+        staged = materialise(df, "publish-stage")
+        for fmt in formats:
+            write_format(staged, f"{root}/{fmt}", fmt)
     copies = [
         read_format(spark, f"{root}/{fmt}", fmt).select(F.lit(fmt).alias("format"), *df.columns)
         for fmt in formats
@@ -160,19 +168,15 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def save_table(df: DataFrame, database: str, name: str) -> DataFrame:
-    """Create or replace table ``database.name`` from ``df``; running twice gives the same table.
+    """Create or replace the managed table ``database.name`` from ``df``; running twice gives the same table.
 
-    The table is managed, unless a folder left by an earlier run is in its place: then the table gets a
-    fresh folder in the shared work folder, and the left one is not touched.
+    A folder that an earlier run left in the table's place is kept under another name beside it.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     full = f"`{database}`.`{name}`"
-    writer = df.write.mode("overwrite").format("parquet")
-    try:
-        writer.saveAsTable(full)
-    except PySparkException as err:
-        if "LOCATION_ALREADY_EXISTS" not in str(err):
-            raise
-        writer.option("path", new_work_dir(spark, f"table-{name}")).saveAsTable(full)
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name.lower()}"
+    if not spark.catalog.tableExists(full) and path_exists(spark, folder):
+        rename_folder(spark, folder, f"{folder}.left-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").format("parquet").saveAsTable(full)
     return spark.table(full)

@@ -20,7 +20,7 @@ from intakeflow.operators.catalog import crawl, register_table, table_lines
 from intakeflow.operators.cleanse import cleanse_people
 from intakeflow.operators.mapping import PATIENT_RULES, Rule, apply_mapping, keep_new_columns
 from intakeflow.operators.sinks import append_parquet, publish_formats, read_format, save_table
-from intakeflow.session import materialise
+from intakeflow.session import materialise, passing_stages
 from intakeflow.sources.landing import attach_file_ids
 from intakeflow.sources.tables import CLEAN_COLUMNS, LANDING_PREFIX
 
@@ -33,7 +33,8 @@ QUARANTINE_COLUMNS = ["file_id", "path", "line_no", "raw_line"]
 def crawl_and_register(spark: SparkSession, root: str, current: DataFrame, database: str, prefix: str,
                        base: str = LANDING_PREFIX) -> tuple[str, DataFrame]:
     """Crawl the landing folder, (re)register ``<prefix>_<base>`` in ``database``; return (table, columns)."""
-    rows = crawl(spark, root, current, base).orderBy("position").collect()
+    with passing_stages(spark):
+        rows = crawl(spark, root, current, base).orderBy("position").collect()
     data_cols = [(r.column_name, r.data_type) for r in rows if not r.is_partition]
     table = register_table(spark, root, database, prefix, data_cols, base)
     return table, spark.createDataFrame([tuple(r) for r in rows], CRAWL_SCHEMA)
@@ -73,11 +74,12 @@ def convert_to_raw(spark: SparkSession, table: str, rules: list[Rule], raw_path:
             return rows.withColumn("file_id", F.lit(None).cast("bigint"))
         return attach_file_ids(rows, current)
 
-    lines = materialise(table_lines(spark, table), "parsed-lines")
-    good, bad = lines.filter(F.col("raw_line").isNull()), with_upload(lines.filter(F.col("raw_line").isNotNull()))
-    raw = apply_mapping(with_upload(good), rules, keep=list(SOURCE_LINE)) if trace else apply_mapping(good, rules)
-    append_parquet(raw, raw_path)
-    append_parquet(bad.select(*QUARANTINE_COLUMNS), quarantine_path)
+    with passing_stages(spark):
+        lines = materialise(table_lines(spark, table), "parsed-lines")
+        good, bad = lines.filter(F.col("raw_line").isNull()), with_upload(lines.filter(F.col("raw_line").isNotNull()))
+        raw = apply_mapping(with_upload(good), rules, keep=list(SOURCE_LINE)) if trace else apply_mapping(good, rules)
+        append_parquet(raw, raw_path)
+        append_parquet(bad.select(*QUARANTINE_COLUMNS), quarantine_path)
     return read_raw(spark, raw_path, rules, trace)
 
 

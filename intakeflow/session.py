@@ -8,6 +8,9 @@ job ever has to clear a folder it did not make.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +61,37 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller itself has made in the same run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialise`` writes within this block when it ends, so that only results are left.
+
+    DataFrames made in the block must not be read after it, unless they read from somewhere else.
+    """
+    made: list[str] = []
+    outer = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        for stage in made:
+            remove_own_folder(spark, stage)
+
+
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared work folder and return it read back.
 
@@ -65,5 +99,8 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     jobs do not recompute the source.
     """
     stage = new_work_dir(df.sparkSession, name)
+    made = _stages.get()
+    if made is not None:
+        made.append(stage)
     df.write.mode("errorifexists").parquet(stage)
     return df.sparkSession.read.schema(df.schema).parquet(stage)

@@ -4,7 +4,7 @@ Each micro-batch of notifications is flattened and its created-object records ar
 inventory of the uploads landed so far, on (object_key = path, etag).  An object is read (by path,
 without listing the landing folder) only if its path still holds the named upload; its rows are committed
 to the raw folder in the batch's own partition.  Records that name no landed upload, or one that has been
-overwritten since, are written to a report folder with the reason; removal records delete nothing.  An
+overwritten or deleted since, are written to a report folder with the reason; removal records delete nothing.  An
 upload announced several times, in one batch or across batches, is converted once: the paths and
 etags already ingested are kept in a small table next to the raw folder and skipped.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from intakeflow.operators import arrivals
 from intakeflow.operators.mapping import Rule, apply_mapping
-from intakeflow.session import materialise
+from intakeflow.session import materialise, path_exists
 from intakeflow.sources.landing import read_objects
 from intakeflow.sources.uploads import upload_inventory
 from intakeflow.streaming.events import NOTIFICATION_SCHEMA, event_stream
@@ -42,11 +42,15 @@ def ingest_notified(batch: DataFrame, batch_id: int, inventory: DataFrame, root:
     landed = upload_inventory(inventory).groupBy("path", "etag").agg(F.max("is_current").alias("is_current"))
     matched = named.join(landed, ["path", "etag"], "left")
     uploads = matched.filter("is_current").select("path", "etag")
-    reason = F.when(F.col("is_current").isNull(), "no such upload").otherwise("overwritten")
-    unread = matched.filter(~F.coalesce("is_current", F.lit(False))).select("path", "etag", reason.alias("reason"))
-    write_batch_partition(unread, unmatched_path, batch_id)
     # the object paths of one notification batch are few; the reader needs them as a list
-    paths = [r.path for r in uploads.select("path").distinct().collect()]
+    named_paths = [r.path for r in uploads.select("path").distinct().collect()]
+    paths = [path for path in named_paths if path_exists(spark, f"{root.rstrip('/')}/{path}")]
+    gone = F.col("path").isin(sorted(set(named_paths) - set(paths)))
+    uploads = uploads.filter(~gone)
+    reason = F.when(F.col("is_current").isNull(), "no such upload").when(~F.col("is_current"), "overwritten")
+    unread = matched.filter(~F.coalesce("is_current", F.lit(False)) | gone)
+    unread = unread.select("path", "etag", F.coalesce(reason, F.lit("deleted")).alias("reason"))
+    write_batch_partition(unread, unmatched_path, batch_id)
     lines = read_objects(spark, root, paths, source_columns(rules))
     raw = apply_mapping(lines.filter(F.col("raw_line").isNull()), rules)
     write_batch_partition(raw, raw_path, batch_id)

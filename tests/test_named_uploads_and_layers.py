@@ -9,7 +9,7 @@ from intakeflow.operators.catalog import table_lines
 from intakeflow.operators.mapping import PATIENT_RULES, Rule
 from intakeflow.operators.quality import layer_reconcile
 from intakeflow.plans import intake
-from intakeflow.session import new_work_dir
+from intakeflow.session import new_work_dir, work_root
 from intakeflow.streaming.notified import ingest_notified
 
 RULES = [Rule("id", "string", "id", "string"), Rule("n", "long", "n", "bigint")]
@@ -54,6 +54,27 @@ def test_only_the_named_upload_is_read(spark):
     assert reported == {(A, "e1", "overwritten"), (B, "e9", "no such upload")}
 
 
+def test_a_deleted_object_is_reported(spark):
+    root, raw, report, seen = (new_work_dir(spark, name) for name in ("t-landing", "t-raw", "t-report", "t-seen"))
+    _put(root, B, "id,n\nb,3\n")
+    inventory = spark.createDataFrame(
+        [(1, A, "id,n", 9, None, "e1"), (2, B, "id,n", 9, None, "e2")],
+        "file_id bigint, path string, header string, size_bytes bigint, modified_at timestamp, etag string",
+    )
+    ingest_notified(_notice(spark, (A, "e1"), (B, "e2")), 0, inventory, root, RULES, raw, report, seen)
+    assert [(r.id, r.n) for r in intake.read_raw(spark, raw, RULES).collect()] == [("b", 3)]
+    assert [(r.path, r.reason) for r in spark.read.parquet(report).collect()] == [(A, "deleted")]
+
+
+def test_conversion_leaves_only_its_results(spark):
+    root, raw, quarantine = (new_work_dir(spark, name) for name in ("t-landing", "t-raw", "t-q"))
+    _put(root, A, "id,n\na,1\n")
+    before = set(os.listdir(work_root(spark)))
+    table, current = _registered(spark, root, [A], "tidy")
+    intake.convert_to_raw(spark, table, RULES, raw, quarantine, current)
+    assert set(os.listdir(work_root(spark))) - before == {os.path.basename(raw), os.path.basename(quarantine)}
+
+
 def test_reconciling_stored_layers_shows_losses(spark):
     root, raw, quarantine, clean = (new_work_dir(spark, name) for name in ("t-landing", "t-raw", "t-q", "t-clean"))
     _put(root, A, 'id,first_name\na1,Ann\na2,Al\n"bad\n')

@@ -78,6 +78,7 @@ def test_save_table_over_a_leftover_folder(spark):
     _rows(spark, 9).write.parquet(f"{location}/people")
     for _ in range(2):
         assert sinks.save_table(_rows(spark, 5), db, "people").count() == 5
+        assert spark.catalog.getTable(f"{db}.people").tableType == "MANAGED"
 
 
 def test_read_raw_of_missing_folder_is_empty_with_schema(spark):
