@@ -23,10 +23,11 @@ from heapq import heapify, heappop, heappush
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from intakeflow.operators.ordering import number_rows
 from intakeflow.session import materialise
 from intakeflow.sources.tables import read_table
 
@@ -136,24 +137,11 @@ def prove(layers: list[DataFrame], tops: DataFrame, levels: int) -> DataFrame:
     return tops
 
 
-def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """``rows`` with ``place``, counted from 0 within their group in the given order, by any number of tasks."""
-    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    marked = materialise(ordered.withColumn("mark", F.monotonically_increasing_id()), "numbered")
-    marked = marked.withColumn("task", F.shiftright("mark", 33))
-    runs = marked.groupBy("task", F.col(group).alias("run_group")).agg(F.min("mark").alias("first"), F.count("mark").alias("run"))
-    before = Window.partitionBy("run_group").orderBy("run_task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumnRenamed("task", "run_task")
-    runs = runs.withColumn("shift", F.coalesce(F.sum("run").over(before), F.lit(0)) - F.col("first"))
-    same = (marked["task"] == runs["run_task"]) & marked[group].eqNullSafe(runs["run_group"])
-    return marked.join(runs, same).select(*rows.columns, (F.col("mark") + F.col("shift")).alias("place"))
-
-
 def build_manifest(leaves: DataFrame, id_column: str, group_column: str, levels: int = BLOCK_LEVELS) -> DataFrame:
     """``leaves``, which hold a ``digest``, with the ``top`` of their group's tree, the ``root`` and a ``proof``."""
-    placed = materialise(numbered(leaves, group_column, id_column, "digest"), "leaves")
+    placed = materialise(number_rows(leaves, group_column, id_column, "digest"), "leaves")
     groups = placed.groupBy(group_column).agg(F.count("place").alias("size")).withColumn("forest", F.lit(0))
-    groups = materialise(numbered(groups, "forest", group_column), "groups")
+    groups = materialise(number_rows(groups, "forest", group_column), "groups")
     groups = groups.select(F.col(group_column).alias("tree_group"), "size", F.col("place").alias("tree"))
     placed = placed.join(groups, placed[group_column].eqNullSafe(groups["tree_group"])).drop("tree_group")
     layers, tops = grow(placed, levels)
