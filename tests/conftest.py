@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from intakeflow.session import apply_conf
@@ -13,21 +14,20 @@ from intakeflow.session import apply_conf
 
 @pytest.fixture(scope="session")
 def spark():
+    # a running session refuses this setting, so it is made here where the machine has no default
+    default = SparkConf().get("spark.checkpoint.dir")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("intakeflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", default or tempfile.mkdtemp(prefix="intakeflow-test-"))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
     apply_conf(session)
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getConf().get("spark.checkpoint.dir")):
-        work = tempfile.mkdtemp(prefix="intakeflow-test-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
     yield session
 
 
