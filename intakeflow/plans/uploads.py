@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intakeflow.operators import graph, history, quality, reports
+from intakeflow.operators import dependencies, graph, history, quality, reports
 from intakeflow.operators.mapping import apply_mapping, rules_from_table
 from intakeflow.plans.intake_sql import CLEAN_SELECT, RAW_COLUMNS_SQL, key_sql, raw_cte, strip_sql, tidy_sql
 from intakeflow.session import new_work_dir
@@ -81,6 +81,11 @@ def expense_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.expense_quantiles(raw_rows(spark, folder, trace=False))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw columns that determine another, as a basis for validation rules."""
+    return dependencies.column_dependencies(raw_rows(spark, folder, trace=False))
+
+
 def coordinate_validation(spark: SparkSession, folder: str) -> DataFrame:
     files, records = intake_tables(spark, folder)
     return reports.coordinate_issues(upload_lines(files, records, "current"))
