@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.operators import dependencies, graph, history, quality, reports
+from intakeflow.operators.keyed_table import KeyedTable
 from intakeflow.operators.mapping import apply_mapping, rules_from_table
 from intakeflow.plans.intake_sql import CLEAN_SELECT, RAW_COLUMNS_SQL, key_sql, raw_cte, strip_sql, tidy_sql
 from intakeflow.session import new_work_dir
@@ -101,10 +102,10 @@ def patient_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataFr
     Uploads are merged in ``batches`` ranges of upload id; lines without a key are kept beside the table.
     """
     lines = raw_rows(spark, folder, which="all")
-    store = new_work_dir(spark, "patients")
+    patients, keyless = KeyedTable(spark, new_work_dir(spark, "patients")), new_work_dir(spark, "keyless-lines")
     for in_batch in upload_ranges(read_table(spark, folder, "landing_files"), batches):
-        current = history.merge_into_table(lines.filter(in_batch), f"{store}/current", f"{store}/keyless")
-    return current
+        history.merge_into_table(lines.filter(in_batch), patients, keyless)
+    return patients.rows()
 
 
 def patient_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,19 +118,14 @@ def history_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFra
     """The versioned history kept as a stored table and extended one upload batch at a time.
 
     The first range builds the history; every later range is merged into the stored table: versions
-    continue per key and each current version is closed by its key's first new one.  Every merged table
-    is written to its own folder below the shared work folder and read back, so lineage stays one batch
-    long.  The result equals building the history over the whole log at once.
+    continue per key and each current version is closed by its key's first new one.  Only the parts of the table that
+    hold keys of the range are rewritten.  The result equals building the history over the whole log at once.
     """
     keyed, _ = history.keyed_lines(raw_rows(spark, folder, which="all"))
-    store = new_work_dir(spark, "history")
-    stored = None
-    for k, in_batch in enumerate(upload_ranges(read_table(spark, folder, "landing_files"), batches)):
-        batch = keyed.filter(in_batch)
-        merged = history.build_history(batch) if stored is None else history.merge_history(stored, batch)
-        merged.write.mode("errorifexists").parquet(f"{store}/batch={k}")
-        stored = spark.read.parquet(f"{store}/batch={k}")
-    return stored
+    versions = KeyedTable(spark, new_work_dir(spark, "history"))
+    for in_batch in upload_ranges(read_table(spark, folder, "landing_files"), batches):
+        versions.merge(keyed.filter(in_batch), history.extend_history)
+    return versions.rows()
 
 
 def rewritten_file_report(spark: SparkSession, folder: str) -> DataFrame:

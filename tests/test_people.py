@@ -13,7 +13,9 @@ import pytest
 from intakeflow.functions.dates import parse_day
 from intakeflow.operators import graph, history
 from intakeflow.operators.deidentify import deidentify
+from intakeflow.operators.keyed_table import KeyedTable
 from intakeflow.operators.matching import likely_same_person
+from intakeflow.session import new_work_dir
 from intakeflow.sources.tables import PATIENT_RAW_COLUMNS, raw_ddl
 from intakeflow.sources.uploads import nth_upload_id
 
@@ -108,8 +110,8 @@ def test_nth_upload(spark):
 
 def test_stored_patients_ignore_replays_and_keep_keyless_lines_once(spark, tmp_path):
     first = lines(spark, [{"id": "A", "city": "old"}, {"id": " "}, {"id": "a ", "city": "new"}])
-    table, keyless = str(tmp_path / "current"), str(tmp_path / "keyless")
+    table, keyless = KeyedTable(spark, new_work_dir(spark, "patients")), str(tmp_path / "keyless")
     for _ in range(2):
-        current = history.merge_into_table(first, table, keyless)
-        assert [(r.id, r.city, r.line_no) for r in current.collect()] == [("a", "new", 2)]
+        history.merge_into_table(first, table, keyless)
+        assert [(r.id, r.city, r.line_no) for r in table.rows().collect()] == [("a", "new", 2)]
         assert [r.line_no for r in spark.read.parquet(keyless).collect()] == [1]
