@@ -6,7 +6,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from intakeflow.operators import arrivals, runs
+from intakeflow.operators import arrivals, overlaps, runs
 
 
 def _notes(spark, bodies):
@@ -150,3 +150,29 @@ def test_assign_to_latest_matches_brute_force(spark):
         best = max(before) if before else None
         want[iid] = (best[1], best[0]) if best else (None, None)
     assert got == want
+
+
+def test_peak_runs_match_brute_force(spark):
+    # made-up crawls of two crawlers over three days; many share an instant, some never end, some pass midnight
+    rng = random.Random(5)
+    start = datetime(2024, 3, 1, 22)
+    events = [(rng.choice("ab"), rng.choice(["Started", "Started", "Succeeded", "Failed", "Other"]),
+               start + timedelta(minutes=rng.choice([0, 15, 45, 59, 60, 61, 110, 119, 120, 121, 1500, 1560, 1600]))) for _ in range(70)]
+    bodies = [_env(n, "Glue Crawler State Change", {"crawlerName": name, "state": state}, t=at.isoformat() + "Z")
+              for n, (name, state, at) in enumerate(events)]
+    got = {(r.name, r.day): (r.started, r.peak_runs, r.peak_at)
+           for r in overlaps.peak_runs(overlaps.crawl_runs(_state(spark, bodies))).collect()}
+
+    spans = []
+    for name, state, at in events:
+        if state == "Started":
+            ends = [t for n, s, t in events if n == name and s in ("Succeeded", "Failed") and t >= at]
+            spans.append((name, at, min([*ends, at + timedelta(hours=1)])))
+    want = {}
+    for name, day in {(name, t.date()) for name, *span in spans for t in span}:
+        midnight = datetime(day.year, day.month, day.day)
+        times = {midnight} | {at for n, at, _ in spans if n == name and at.date() == day}
+        level = {t: sum(n == name and at <= t <= end for n, at, end in spans) for t in times}
+        first = min(times, key=lambda t: (-level[t], t))
+        want[name, day] = (sum(n == name and at.date() == day for n, at, _ in spans), level[first], first)
+    assert got == want and max(peak for _, peak, _ in want.values()) > 2
