@@ -145,3 +145,16 @@ def test_long_chain_converges(spark):
         F.countDistinct("cluster_id").alias("n"), F.max("cluster_keys").alias("m"), F.min("cluster_id").alias("c")
     ).first()
     assert (out.n, out.m, out.c) == (1, 60, "k000")
+
+
+def test_versions_are_found_without_carrying_the_values_along(spark):
+    values = ", ".join(f"cast(null as string) AS {c}" for c in history.VALUE_COLUMNS if c not in ("city", "state"))
+    keyed = spark.sql(f"""SELECT id, city, state, {values}, file_id, line_no FROM VALUES
+        ('a', 'x', null, 1L, 1), ('a', null, 'x', 1L, 2), ('a', null, 'x', 1L, 2), ('a', null, 'x', 2L, 1)
+        AS t(id, city, state, file_id, line_no)""")
+    assert not set(history.VALUE_COLUMNS) & set(history.change_points(keyed).columns)
+    assert history.change_points(keyed).schema["v"].dataType.simpleString().count("bigint") == 2
+    rows = history.build_history(keyed).orderBy("version").collect()
+    assert [(r.version, r.city, r.state, r.from_line_no, r.is_current) for r in rows] == [
+        (1, "x", None, 1, False), (2, None, "x", 2, True),
+    ]
