@@ -72,3 +72,16 @@ def test_restart_gives_followers_each_row_once(spark, monkeypatch, stop_after):
     assert sorted(r.id for r in read_raw(spark, raw).collect()) == ["a", "b"]
     assert sorted(r.id for r in spark.read.parquet(clean).collect()) == ["a", "b"]
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_the_stream_reads_only_objects_and_lists_folders(spark, tmp_path):
+    from intakeflow.streaming.ingest import landing_stream
+
+    month = tmp_path / "patients" / "intake_month=2024-01"
+    month.mkdir(parents=True)
+    (month / "a.csv").write_text("id\n1\n")
+    (month / "notes.txt").write_text("not an object\n")
+    out = str(tmp_path / "out")
+    query = landing_stream(spark, str(tmp_path)).select("value").writeStream.format("parquet").option("path", out)
+    query.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["1", "id"]
