@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from intakeflow.operators.schema import infer_types
 from intakeflow.sources.landing import list_objects, read_landing_lines
+from intakeflow.sources.tables import PATIENT_LANDING_COLUMNS
 
 
 def _land(root: str, files: dict[str, str]) -> None:
@@ -99,3 +102,17 @@ def test_no_line_is_lost_when_parallelism_changes(spark, root):
         assert lines.filter("raw_line is null").agg(F.count_distinct("path", "line_no", "id")).first()[0] == 200_020
     finally:
         spark.conf.unset(name)
+
+
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, root, capsys):
+    _land(root, {"patients/intake_month=2024-01/a.csv": "id,city\n1,Rome\n"})
+    capsys.readouterr()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        lines = read_landing_lines(spark, root)
+        for result in (lines, infer_types(lines, PATIENT_LANDING_COLUMNS)):
+            result.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # longer methods are only interpreted
