@@ -85,3 +85,31 @@ def test_the_stream_reads_only_objects_and_lists_folders(spark, tmp_path):
     query = landing_stream(spark, str(tmp_path)).select("value").writeStream.format("parquet").option("path", out)
     query.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["1", "id"]
+
+
+def test_a_small_upload_takes_few_jobs(spark):
+    root = new_work_dir(spark, "t-landing")
+    raw, quarantine, ckpt = (new_work_dir(spark, n) for n in ("t-raw", "t-q", "t-ckpt"))
+    _put(root, "intake_month=2024-01/a.csv", "id,n\na,1\n\"bad\nb,2\n")
+    query = ingest.start_ingest(spark, root, raw, quarantine, ckpt, RULES)
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 4
+    assert sorted((r.id, r.n) for r in read_raw(spark, raw, RULES).collect()) == [("a", 1), ("b", 2)]
+    assert [(r.path, r.line_no, r.raw_line) for r in spark.read.parquet(quarantine).collect()] == [
+        ("patients/intake_month=2024-01/a.csv", 2, '"bad')
+    ]
+
+
+def test_few_lines_are_numbered_like_many(spark):
+    from intakeflow.sources.landing import number_few_lines, number_lines, scan_text
+
+    root = new_work_dir(spark, "t-landing")
+    _put(root, "intake_month=2024-01/a.csv", "id,n\na,1\na,1\n\nb,2\n")
+    _put(root, "intake_month=2024-02/b c.csv", "N,other,ID\n3,x,c\n")
+    _put(root, "intake_month=2024-02/header only.csv", "id,n\n")
+    columns = ["path", "intake_month", "line_no", "header", "line", "_width", "_places"]
+    few, many = (
+        sorted(tuple(r) for r in number(scan_text(spark, root), root, ["id", "n"]).select(columns).collect())
+        for number in (number_few_lines, number_lines)
+    )
+    assert few == many and len(few) == 8
