@@ -113,3 +113,18 @@ def test_few_lines_are_numbered_like_many(spark):
         for number in (number_few_lines, number_lines)
     )
     assert few == many and len(few) == 8
+
+
+def test_a_restart_does_not_read_a_committed_batch_again(spark, monkeypatch):
+    root = new_work_dir(spark, "t-landing")
+    raw, quarantine, ckpt = (new_work_dir(spark, n) for n in ("t-raw", "t-q", "t-ckpt"))
+    _put(root, "intake_month=2024-01/a.csv", "id,n\na,1\n")
+
+    def stop(_):  # a made-up stop between the last write and the checkpoint
+        raise RuntimeError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        ingest_new_files(spark, root, raw, quarantine, ckpt, RULES, after_batch=stop)
+    monkeypatch.setattr(ingest, "parse_lines", stop)
+    ingest_new_files(spark, root, raw, quarantine, ckpt, RULES)
+    assert [(r.id, r.n) for r in read_raw(spark, raw, RULES).collect()] == [("a", 1)]
