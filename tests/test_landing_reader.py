@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intakeflow.operators.schema import infer_types
-from intakeflow.sources.landing import list_objects, read_landing_lines
+from intakeflow.sources.landing import attach_file_ids, list_objects, read_landing_lines
 from intakeflow.sources.tables import PATIENT_LANDING_COLUMNS
 
 
@@ -116,3 +116,19 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, root, caps
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000  # longer methods are only interpreted
+
+
+def test_lines_stay_where_they_were_read_however_many_objects_there_are(spark, root):
+    """Joined in a shuffle, all lines of a large object would go to one task."""
+    _land(root, {f"patients/intake_month=2024-01/{k}.csv": f"id\n{k}\n" for k in range(3)})
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if no table were small enough
+    try:
+        uploads = spark.createDataFrame([(k, f"patients/intake_month=2024-01/{k}.csv") for k in range(3)], "file_id bigint, path string")
+        lines = attach_file_ids(read_landing_lines(spark, root, columns=["id"]), uploads)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.file_id, r.line_no, r.id) for r in lines.collect()) == [(0, 1, "0"), (1, 1, "1"), (2, 1, "2")]
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
